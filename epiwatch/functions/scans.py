@@ -25,11 +25,14 @@ def running_aggregate(
     value: str,
     out: str,
     how: str = "sum",
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Inclusive running sum or max of ``value`` per key in ``order``.
+    """Running sum or max of ``value`` per key in ``order``, over the rows up to and
+    including the current one (or strictly before it when not ``inclusive``).
 
-    ``chunk`` must be non-decreasing in ``order`` (a coarser time bucket of the
-    order column), and ``order`` must be unique within a key.
+    ``chunk`` must be non-decreasing in ``order`` (a coarser bucket of the order
+    column), and ``order`` must be unique within a key. An exclusive running
+    value is null for a key's first row.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     keys = list(keys)
@@ -37,11 +40,16 @@ def running_aggregate(
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*keys, chunk, agg("_chunk_value").over(before).alias("_carried"))
     inside = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
     )
     scanned = df.join(carried, [*keys, chunk]).withColumn("_inside", agg(value).over(inside))
-    if how == "sum":
+    if how == "sum" and inclusive:
         result = F.coalesce(F.col("_carried"), F.lit(0)) + F.col("_inside")
+    elif how == "sum":
+        result = F.when(
+            F.col("_carried").isNotNull() | F.col("_inside").isNotNull(),
+            F.coalesce(F.col("_carried"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0)),
+        )
     else:
         result = F.greatest(F.col("_carried"), F.col("_inside"))
     return scanned.withColumn(out, result).drop("_carried", "_inside")
