@@ -7,6 +7,10 @@ absent or null, and must be a long otherwise. A reading needs ``location``;
 Unknown members are ignored. See :mod:`epiwatch.functions.json_fields` for the
 strictness rules.
 
+The parsed document is bound once per row (see
+:mod:`epiwatch.functions.columns`); without that, filters on decoded fields
+would re-parse the message once per field reference.
+
 Rows that share ``(part, seq)`` are copies of one delivery. The per-row
 functions here keep copies; :func:`one_per_message` removes them, and callers
 apply it after filtering and projecting so the shuffle carries as little as
@@ -19,10 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiwatch.functions import json_fields as J
+from epiwatch.functions.columns import compute_once
 
 MALFORMED = "malformed_json"
 SCHEMA_MISMATCH = "schema_mismatch"
 
+ENVELOPE_COLUMNS = ["value", "arrival_ts", "part", "seq"]
 POST_COLUMNS = ["part", "seq", "arrival_ts", "text", "created_at", "location", "counter", "updated_at"]
 READING_COLUMNS = ["part", "seq", "arrival_ts", "location", "created_at", "aqi", "severity"]
 
@@ -45,18 +51,15 @@ def classify_posts(raw: DataFrame) -> DataFrame:
         & J.optional_long_ok(counter)
         & J.optional_long_ok(updated)
     )
-    return staged.select(
-        "value",
-        "arrival_ts",
-        "part",
-        "seq",
-        J.string_value(tweet).alias("text"),
-        J.long_value(created).alias("created_at"),
-        J.string_value(loc).alias("location"),
-        J.optional_long(counter, F.lit(1).cast("bigint")).alias("counter"),
-        J.optional_long(updated, F.lit(0).cast("bigint")).alias("updated_at"),
-        _reason(J.is_strict_json(F.col("value"), d), fits).alias("reason"),
-    )
+    fields = {
+        "text": J.string_value(tweet),
+        "created_at": J.long_value(created),
+        "location": J.string_value(loc),
+        "counter": J.optional_long(counter, F.lit(1).cast("bigint")),
+        "updated_at": J.optional_long(updated, F.lit(0).cast("bigint")),
+        "reason": _reason(J.is_strict_json(F.col("value"), d), fits),
+    }
+    return compute_once(staged, ENVELOPE_COLUMNS, fields)
 
 
 def classify_readings(raw: DataFrame) -> DataFrame:
@@ -71,17 +74,14 @@ def classify_readings(raw: DataFrame) -> DataFrame:
         & J.optional_long_ok(aqi)
         & J.optional_string_ok(severity)
     )
-    return staged.select(
-        "value",
-        "arrival_ts",
-        "part",
-        "seq",
-        J.string_value(loc).alias("location"),
-        J.optional_long(created).alias("created_at"),
-        J.optional_long(aqi).alias("aqi"),
-        J.optional_string(severity).alias("severity"),
-        _reason(J.is_strict_json(F.col("value"), d), fits).alias("reason"),
-    )
+    fields = {
+        "location": J.string_value(loc),
+        "created_at": J.optional_long(created),
+        "aqi": J.optional_long(aqi),
+        "severity": J.optional_string(severity),
+        "reason": _reason(J.is_strict_json(F.col("value"), d), fits),
+    }
+    return compute_once(staged, ENVELOPE_COLUMNS, fields)
 
 
 def decode_posts(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiwatch.functions import lexicon as L
+from epiwatch.functions.columns import compute_once
 from epiwatch.functions.locations import is_located, normalize_location
 
 
@@ -19,7 +20,12 @@ def located(posts: DataFrame) -> DataFrame:
 def symptom_mentions(posts: DataFrame, lexicon: DataFrame, topic: str = L.SYMPTOMS) -> DataFrame:
     """Keep posts whose lower-cased text contains any lower-cased term of ``topic``."""
     terms = L.terms_by_topic(lexicon, [topic])[topic]
-    return posts.where(L.mentions_any(F.lower(F.col("text")), terms))
+    return with_lowered_text(posts).where(L.mentions_any(F.col("_ltext"), terms)).drop("_ltext")
+
+
+def with_lowered_text(posts: DataFrame) -> DataFrame:
+    """Add ``_ltext``, the lower-cased text, computed once however many terms test it."""
+    return compute_once(posts, posts.columns, {"_ltext": F.lower(F.col("text"))})
 
 
 def symptom_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -32,8 +38,8 @@ def tag_topics(
 ) -> DataFrame:
     """One row per post and selected topic it mentions, with the topic in column ``topic``."""
     by_topic = L.terms_by_topic(lexicon, list(topics))
-    tags = L.hits(F.lower(F.col("text")), by_topic)
-    return posts.withColumn("topic", F.explode(tags))
+    tags = L.hits(F.col("_ltext"), by_topic)
+    return with_lowered_text(posts).withColumn("topic", F.explode(tags)).drop("_ltext")
 
 
 def with_norm_location(df: DataFrame, col: str = "location") -> DataFrame:

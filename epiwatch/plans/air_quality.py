@@ -89,7 +89,9 @@ def aqi_mention_correlation(spark: SparkSession, folder: str, min_hours: int = 3
     hourly = mentions_and_aqi_hourly(spark, folder).where(F.col("avg_aqi").isNotNull())
     agg = hourly.groupBy("location").agg(
         F.count(F.lit(1)).alias("hours"),
-        F.corr(F.col("posts").cast("double"), "avg_aqi").alias("_corr"),
+        F.covar_pop(F.col("posts").cast("double"), "avg_aqi").alias("_cov"),
+        F.stddev_pop(F.col("posts").cast("double")).alias("_sp"),
+        F.stddev_pop("avg_aqi").alias("_sa"),
         (F.min("posts") == F.max("posts")).alias("_flat_posts"),
         (F.min("avg_aqi") == F.max("avg_aqi")).alias("_flat_aqi"),
     )
@@ -97,6 +99,6 @@ def aqi_mention_correlation(spark: SparkSession, folder: str, min_hours: int = 3
         "location",
         "hours",
         F.when(F.col("_flat_posts") | F.col("_flat_aqi"), F.lit(None).cast("double"))
-        .otherwise(F.col("_corr"))
+        .otherwise(F.try_divide(F.col("_cov"), F.col("_sp") * F.col("_sa")))
         .alias("correlation"),
     )

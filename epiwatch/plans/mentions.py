@@ -52,7 +52,9 @@ def mentions_by_language(spark: SparkSession, folder: str) -> DataFrame:
     lex = common.lexicon(spark, folder)
     by_lang = L.terms_by_lang(lex, L.SYMPTOMS)
     kept = common.kept_posts(spark, folder, ("part", "seq", "text", "counter"), normalized=False)
-    tagged = kept.select(F.explode(L.hits(F.lower(F.col("text")), by_lang)).alias("lang"), "counter")
+    tagged = filters.with_lowered_text(kept).select(
+        F.explode(L.hits(F.col("_ltext"), by_lang)).alias("lang"), "counter"
+    )
     counts = tagged.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), F.sum("counter").alias("mentions"))
     langs = lex.where(F.col("topic") == L.SYMPTOMS).select("lang").distinct()
     return langs.join(counts, "lang", "left").select(
@@ -68,7 +70,8 @@ def term_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     terms = L.terms_by_topic(lex, [L.SYMPTOMS])[L.SYMPTOMS]
     kept = common.kept_posts(spark, folder, ("part", "seq", "text"), normalized=False)
     counts = (
-        kept.select(F.explode(L.term_hits(F.lower(F.col("text")), terms)).alias("term"))
+        filters.with_lowered_text(kept)
+        .select(F.explode(L.term_hits(F.col("_ltext"), terms)).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
@@ -107,12 +110,12 @@ def symptom_share_by_location_day(spark: SparkSession, folder: str) -> DataFrame
     """Share of located valid posts that mention a symptom, per normalised location and day."""
     lex = common.lexicon(spark, folder)
     terms = L.terms_by_topic(lex, [L.SYMPTOMS])[L.SYMPTOMS]
-    posts = filters.located(common.valid_posts(spark, folder)).select(
+    posts = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder))).select(
         "part",
         "seq",
         "arrival_ts",
         "location",
-        L.mentions_any(F.lower(F.col("text")), terms).alias("_symptom"),
+        L.mentions_any(F.col("_ltext"), terms).alias("_symptom"),
     )
     msgs = one_per_message(posts)
     out = msgs.groupBy(
@@ -127,12 +130,12 @@ def post_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     lex = common.lexicon(spark, folder)
     terms = L.terms_by_topic(lex, [L.SYMPTOMS])[L.SYMPTOMS]
     loc = is_located(F.col("location"))
-    posts = common.valid_posts(spark, folder).select(
+    posts = filters.with_lowered_text(common.valid_posts(spark, folder)).select(
         "part",
         "seq",
         "arrival_ts",
         loc.alias("_located"),
-        (loc & L.mentions_any(F.lower(F.col("text")), terms)).alias("_symptom"),
+        (loc & L.mentions_any(F.col("_ltext"), terms)).alias("_symptom"),
     )
     out = one_per_message(posts).groupBy(bucket_start(F.col("arrival_ts"), 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("posts"),
