@@ -38,18 +38,25 @@ def running_totals(
 ) -> DataFrame:
     """Per window and normalised location: ``window_mentions`` and the all-time ``total``.
 
-    ``kept`` holds one row per kept post with a normalised ``location``. The
-    running sum is chunked by ``chunk_seconds`` so a busy location is scanned
-    by many tasks (see :mod:`epiwatch.functions.scans`).
+    ``kept`` holds one row per kept post with a normalised ``location``.
     """
-    per_window = weight_by_window(kept, seconds, weight="window_mentions").withColumn(
-        "_chunk", bucket_start_ms(F.col("window_start"), chunk_seconds)
-    )
+    per_window = weight_by_window(kept, seconds, weight="window_mentions")
+    return running_from_windows(per_window, seed, chunk_seconds)
+
+
+def running_from_windows(per_window: DataFrame, opening: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``total`` = opening ``mentions`` of the location (null counts 0) plus its window
+    weights up to and including each window.
+
+    The running sum is chunked by ``chunk_seconds`` so a busy location is
+    scanned by many tasks (see :mod:`epiwatch.functions.scans`).
+    """
+    chunked = per_window.withColumn("_chunk", bucket_start_ms(F.col("window_start"), chunk_seconds))
     scanned = running_aggregate(
-        per_window, ["location"], ["window_start"], "_chunk", "window_mentions", "_running"
+        chunked, ["location"], ["window_start"], "_chunk", "window_mentions", "_running"
     )
-    opening = seed.select("location", F.col("mentions").alias("_seed"))
-    return scanned.join(opening, "location", "left").select(
+    start = opening.select("location", F.col("mentions").alias("_seed"))
+    return scanned.join(start, "location", "left").select(
         "window_start",
         "window_end",
         "location",

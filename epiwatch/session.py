@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,14 +45,18 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for streaming checkpoints and written state tables.
 
     Taken from the session's ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). The jobs never pick a machine-local folder on their
-    own: on a cluster every executor must see the same path.
+    checkpoint directory). On a cluster every executor must see the same path,
+    so an unset folder is an error there; only a local-mode session, whose
+    executors share the machine, gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="epiwatch-state-")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
