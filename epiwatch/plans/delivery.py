@@ -41,7 +41,7 @@ def land_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _both(spark, folder, delivery.landed)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the delivery checks return, for testing them.
 
 REPEATED_DELIVERIES_SQL = """

@@ -44,7 +44,7 @@ def top_locations_by_day_live(spark: SparkSession, folder: str, k: int = 10) ->
     return ranking.top_per_day(mention_history(spark, folder), k)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the ranking and day-history search queries return, for testing them.
 
 TOP_LOCATIONS_BY_DAY_SQL = """

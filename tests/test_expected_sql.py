@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def _plain(v):
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, name, query, sql):
+def test_matches_expected_sql(spark, name, query, sql):
     folder = data_folder(name)
     con = duckdb.connect()
     for t in TABLES:

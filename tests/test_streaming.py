@@ -70,7 +70,7 @@ def test_posts_job_restarts_and_replays(spark):
         )
 
     for upto, twice in [(1, None), (2, 1), (3, None)]:
-        # Each round adds files and restarts from the same checkpoint.
+        # Each pass adds files and restarts from the same checkpoint.
         for i, piece in enumerate(pieces[:upto]):
             marker = os.path.join(folders.root, f"fed-{i}")
             if not os.path.exists(marker):
