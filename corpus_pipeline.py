@@ -15,9 +15,10 @@ from epiwatch.llm.phrase_dedup import without_repeats
 from epiwatch.llm.toxicity import toxicity, trained_toxicity
 
 
-def as_documents(edited: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars``, if it has one, counted anew."""
-    counted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+def as_documents(edited: DataFrame, docs: DataFrame, cuts: str) -> DataFrame:
+    """The columns of ``docs``; ``n_chars``, if there, is counted anew where the column ``cuts`` tells of a change."""
+    changed = F.when(F.col(cuts) > 0, F.length("text").cast("long"))
+    counted = {"n_chars": changed.otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {}
     return edited.withColumns(counted).select(docs.columns)
 
 
@@ -29,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents; a line that several hold stays in the first of them only."""
-    return as_documents(kept_lines(docs), docs)
+    return as_documents(kept_lines(docs), docs, "n_dropped")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, less passages that an earlier one holds."""
-    return as_documents(without_repeats(docs), docs)
+    return as_documents(without_repeats(docs), docs, "n_removed")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,14 +24,17 @@ ARROW_TYPES = {
 }
 
 
-def map_batches(df: DataFrame, work: Callable[..., Sequence], columns: dict[str, str]) -> DataFrame:
-    """Apply ``work`` to each Arrow batch of ``df``: it gets one list per column and returns one list or array per
-    output column. Batches are independent, so memory is bounded by a batch and a lost task is simply run again."""
+def map_batches(
+    df: DataFrame, work: Callable[..., Sequence], columns: dict[str, str], given: list[str] | None = None
+) -> DataFrame:
+    """Apply ``work`` to each Arrow batch of ``df``: it gets one list per column (or per column named in ``given``) and
+    returns one list or array per output column. Batches are independent, so memory is bounded by a batch and a lost
+    task is simply run again."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
 
     def run(batches):
         for batch in batches:
-            made = work(*(column.to_pylist() for column in batch.columns))
+            made = work(*(batch[name].to_pylist() for name in given or batch.schema.names))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(made, schema)], schema=schema)
 
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
@@ -46,14 +49,19 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 MARKS = "_marks"
 
 
+def text_version():
+    """A small hash of the text. It keeps rows apart that share an id but not a text, and costs little in a shuffle."""
+    return F.pmod(F.xxhash64("text"), F.lit(2**15))
+
+
 def versioned(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, text``: a hash of the text keeps rows apart that share an id but not a text."""
-    return texts_of(docs).select("doc_id", F.xxhash64("text").alias("version"), "text")
+    """``doc_id, version, text`` of each row."""
+    return texts_of(docs).select("doc_id", text_version().alias("version"), "text")
 
 
 def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with the marks of their text, null where it has none."""
-    keyed = docs.select("*", F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_version"))
+    keyed = docs.select("*", F.col("doc_id").cast("long").alias("_id"), text_version().alias("_version"))
     theirs = marks.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), MARKS)
     return keyed.join(theirs, ["_id", "_version"], "left").drop("_id", "_version")
 
@@ -99,6 +107,19 @@ def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(made)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and without repeats; on integers this is far faster than the library's own function."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
+def among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which values are in ``members``, sorted and distinct."""
+    if not len(members):
+        return np.zeros(len(values), bool)
+    return members[np.minimum(np.searchsorted(members, values), len(members) - 1)] == values
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that their order and low bits look random."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)

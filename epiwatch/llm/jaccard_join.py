@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import WordHashes, map_batches, mixed, read_table, rolling_hashes, stored, texts_of
+from epiwatch.llm.common import WordHashes, distinct, map_batches, mixed, read_table, rolling_hashes, stored, texts_of
 from epiwatch.llm.components import components
 
 #: Chance that the bands miss a pair exactly at the threshold; pairs above it are missed still more rarely.
@@ -27,7 +27,7 @@ BITMAP_WORDS = 16
 def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's ``size``-word shingles; of all its words together if there are fewer."""
     words = (text or "").encode().lower().split()
-    return np.unique(rolling_hashes(hashes.of(words), min(size, len(words)))) if words else np.empty(0, np.uint64)
+    return distinct(rolling_hashes(hashes.of(words), min(size, len(words)))) if words else np.empty(0, np.uint64)
 
 
 def band_shape(threshold: float) -> tuple[int, int]:

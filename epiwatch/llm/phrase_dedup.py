@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from epiwatch.llm.common import (
     MARKS,
     WordHashes,
+    among,
+    distinct,
     map_batches,
     read_table,
     rolling_hashes,
+    text_version,
     versioned,
     with_marks,
 )
@@ -52,20 +55,26 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def as_text(codes: np.ndarray) -> str:
-    """16-bit word codes as one character each, beyond the basic plane."""
-    return (codes.astype("<u4") + 0x10000).tobytes().decode("utf-32-le")
+def as_letters(codes: np.ndarray) -> str:
+    """Two characters for each 16-bit word code: the automaton is fast while few letters can follow each other."""
+    return codes.astype("<u2").tobytes().decode("latin-1")
 
 
 def phrase_automaton(orders: np.ndarray) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    letters = as_text((orders * PHRASE_OF).astype("<u8").view("<u2"))
-    for at in range(0, len(letters), PHRASE):
-        automaton.add_word(letters[at : at + PHRASE], 1)
+    letters = as_letters((orders * PHRASE_OF).astype("<u8").view("<u2"))
+    for at in range(0, len(letters), 2 * PHRASE):
+        automaton.add_word(letters[at : at + 2 * PHRASE], 1)
     automaton.make_automaton()
     return automaton
 
 
+def phrase_places(automaton: ahocorasick.Automaton, codes: np.ndarray) -> np.ndarray:
+    """Where the automaton's phrases start among the words; matches that begin within a word's code are none."""
+    ends = np.fromiter((end for end, _ in automaton.iter(as_letters(codes))), np.int64)
+    return ends[ends % 2 == 1] // 2 - PHRASE + 1
+
+
 def first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the smallest id of each key, and the rows of the others."""
     order = np.lexsort((ids, keys))
@@ -85,18 +94,18 @@ def marks(docs: DataFrame, window: int) -> DataFrame:
         hashes.trim()
         found, owner = [], []
         for at, text in enumerate(texts):
-            least = np.unique(window_least(phrase_orders(hashes.of((text or "").encode().split())), window - PHRASE + 1))
+            least = distinct(window_least(phrase_orders(hashes.of((text or "").encode().split())), window - PHRASE + 1))
             found.append(least)
             owner.append(np.full(len(least), at))
         keys, owner = np.concatenate(found), np.concatenate(owner)
         ids, versions = np.array(ids, np.int64), np.array(versions, np.int64)
         first, others = first_of_each(keys, ids[owner])
-        shared = first[np.isin(keys[first], keys[others])]
+        shared = first[among(keys[first], distinct(keys[others]))]
         rows = np.concatenate((first, shared, others))
         settled = np.arange(len(rows)) >= len(first)
         return ids[owner[rows]], versions[owner[rows]], keys[rows].view(np.int64), settled
 
-    given = docs.where("doc_id is not null").select("doc_id", "version", "text")
+    given = versioned(docs).where("doc_id is not null")
     columns = {"doc_id": "long", "version": "long", "mark": "long", "settled": "boolean"}
     holders = Window.partitionBy("mark", F.when(F.col("settled"), F.col("doc_id")))
     return (
@@ -107,21 +116,22 @@ def marks(docs: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``doc_id, version`` and marks: where windows start that also start in a document with a smaller id."""
+    """``doc_id, version`` and marks: where windows start that also start in a document with a smaller id.
+
+    All columns of ``docs`` go along, so that Spark can use its shuffled rows again to apply the marks."""
 
     def work(ids, versions, texts, marks, hashes=WordHashes()):
         hashes.trim()
         keys, places, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         wanted = [np.array(m, np.int64) for m in marks if m]
         if wanted:
-            automaton = phrase_automaton(np.unique(np.concatenate(wanted)).view(np.uint64))
+            automaton = phrase_automaton(distinct(np.concatenate(wanted).view(np.uint64)))
             for at, (text, held) in enumerate(zip(texts, marks)):
                 if held:
                     words = hashes.of(text.encode().split())
                     orders = phrase_orders(words)
-                    ends = np.fromiter((end for end, _ in automaton.iter(as_text(words & np.uint64(0xFFFF)))), np.int64)
-                    recurring = np.unique(orders[ends - PHRASE + 1])
-                    starts = np.flatnonzero(np.isin(window_least(orders, window - PHRASE + 1), recurring))
+                    recurring = distinct(orders[phrase_places(automaton, words & np.uint64(0xFFFF))])
+                    starts = np.flatnonzero(among(window_least(orders, window - PHRASE + 1), recurring))
                     keys.append(rolling_hashes(words, window)[starts])
                     places.append(starts)
                     owner.append(np.full(len(starts), at))
@@ -132,12 +142,12 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         settled = np.arange(len(rows)) >= len(first)
         return ids[owner[rows]], versions[owner[rows]], keys[rows].view(np.int64), places[rows], settled
 
-    held = marks(docs, window).groupBy("doc_id", "version").agg(F.collect_set("mark").alias("marks"))
-    given = docs.join(held, ["doc_id", "version"], "left").select("doc_id", "version", "text", "marks")
+    held = marks(docs, window).groupBy("doc_id", "version").agg(F.collect_set("mark").alias(MARKS))
+    given = with_marks(docs, held).withColumn("_version", text_version())
     columns = {"doc_id": "long", "version": "long", "key": "long", "start": "int", "settled": "boolean"}
     holders = Window.partitionBy("key", F.when(F.col("settled"), F.col("doc_id")))
     return (
-        map_batches(given, work, columns)
+        map_batches(given, work, columns, ["doc_id", "_version", "text", MARKS])
         .withColumn("first", F.min("doc_id").over(holders))
         .where("settled or first < doc_id")
         .groupBy("doc_id", "version")
@@ -176,7 +186,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         kept, removed = without_words(texts, starts, window)
         return pd.DataFrame({"text": pd.Series(kept, dtype=object), "n_removed": pd.Series(removed, dtype="int64")})
 
-    cut_texts = with_marks(docs, repeated_windows(versioned(docs), window)).withColumn(MARKS, cut("text", MARKS))
+    cut_texts = with_marks(docs, repeated_windows(docs, window)).withColumn(MARKS, cut("text", MARKS))
     made = cut_texts.withColumns({"text": F.col(MARKS)["text"], "n_removed": F.col(MARKS)["n_removed"]})
     return made.drop(MARKS)
 
