@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already holds, word for word.
 
-Four-word phrases chosen by their content mark every passage. Those that recur across documents are compiled into an
+Six-word phrases chosen by their content mark every passage. Those that recur across documents are compiled into an
 Aho-Corasick automaton for each batch of documents (a shard needs only the phrases of its own documents), which finds
 every place where they occur. The word windows around these places are then compared in full."""
 
@@ -27,19 +27,21 @@ from epiwatch.llm.common import (
     with_marks,
 )
 
-PHRASE = 4
+#: Words of a phrase, and bits that stand for a word in it; together they fit into 64 bits.
+PHRASE, BITS = 6, 10
+CODE = np.uint64(2**BITS - 1)
 #: An odd factor orders phrases at random; its inverse modulo 2**64 gives the phrase back.
 ORDER = 0x9E3779B97F4A7C15
 PHRASE_OF = np.uint64(pow(ORDER, -1, 2**64))
 
 
 def phrase_orders(words: np.ndarray) -> np.ndarray:
-    """For each run of four words, their 16-bit codes side by side in one integer, in random order."""
-    codes = words & np.uint64(0xFFFF)
+    """For each run of six words, their short codes side by side in one integer, in random order."""
+    codes = words & CODE
     n = max(0, len(codes) - PHRASE + 1)
     packed = np.zeros(n, np.uint64)
     for i in range(PHRASE):
-        packed |= codes[i : i + n] << np.uint64(16 * i)
+        packed |= codes[i : i + n] << np.uint64(BITS * i)
     return packed * np.uint64(ORDER)
 
 
@@ -56,13 +58,13 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def as_letters(codes: np.ndarray) -> str:
-    """Two characters for each 16-bit word code: the automaton is fast while few letters can follow each other."""
+    """Two characters for each word code: the automaton is fast while few letters can follow each other."""
     return codes.astype("<u2").tobytes().decode("latin-1")
 
 
 def phrase_automaton(orders: np.ndarray) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    letters = as_letters((orders * PHRASE_OF).astype("<u8").view("<u2"))
+    letters = as_letters((orders * PHRASE_OF)[:, None] >> np.arange(0, BITS * PHRASE, BITS, dtype=np.uint64) & CODE)
     for at in range(0, len(letters), 2 * PHRASE):
         automaton.add_word(letters[at : at + 2 * PHRASE], 1)
     automaton.make_automaton()
@@ -130,7 +132,7 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
                 if held:
                     words = hashes.of(text.encode().split())
                     orders = phrase_orders(words)
-                    recurring = distinct(orders[phrase_places(automaton, words & np.uint64(0xFFFF))])
+                    recurring = distinct(orders[phrase_places(automaton, words & CODE)])
                     starts = np.flatnonzero(among(window_least(orders, window - PHRASE + 1), recurring))
                     keys.append(rolling_hashes(words, window)[starts])
                     places.append(starts)
