@@ -22,6 +22,7 @@ from epiwatch.llm.common import (
     map_batches,
     read_table,
     rolling_hashes,
+    stored,
     text_version,
     versioned,
     with_marks,
@@ -30,6 +31,8 @@ from epiwatch.llm.common import (
 #: Words of a phrase, and bits that stand for a word in it; together they fit into 64 bits.
 PHRASE, BITS = 6, 10
 CODE = np.uint64(2**BITS - 1)
+#: In place of the places of windows: all of them.
+WHOLE = -1
 #: An odd factor orders phrases at random; its inverse modulo 2**64 gives the phrase back.
 ORDER = 0x9E3779B97F4A7C15
 PHRASE_OF = np.uint64(pow(ORDER, -1, 2**64))
@@ -86,32 +89,44 @@ def first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[own], order[~own]
 
 
-def marks(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, version, mark`` for phrases that recur across documents.
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, version`` and the mark ``WHOLE`` for documents whose exact text an earlier one has."""
+    known = docs.where("doc_id is not null and text is not null")
+    digests = versioned(known).select("doc_id", "version", F.sha2("text", 256).alias("digest"))
+    digests = stored(digests, "digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = digests.join(first.where("first < last"), "digest").where("doc_id > first")
+    return later.select("doc_id", "version", F.array(F.lit(WHOLE)).alias(MARKS)).distinct()
+
+
+def marks(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """``doc_id, version, mark`` for phrases that recur across documents, not counting whole copies.
 
     A batch tells the others of a phrase once, however many of its documents hold it; the rest is settled within the
     batch. So a phrase that a third of all documents share is not gathered in one task."""
 
-    def work(ids, versions, texts, hashes=WordHashes()):
+    def work(ids, versions, texts, copied, hashes=WordHashes()):
         hashes.trim()
         found, owner = [], []
         for at, text in enumerate(texts):
+            if copied[at] or ids[at] is None:
+                text = None
             least = distinct(window_least(phrase_orders(hashes.of((text or "").encode().split())), window - PHRASE + 1))
             found.append(least)
             owner.append(np.full(len(least), at))
         keys, owner = np.concatenate(found), np.concatenate(owner)
-        ids, versions = np.array(ids, np.int64), np.array(versions, np.int64)
+        ids, versions = np.array([i or 0 for i in ids], np.int64), np.array(versions, np.int64)
         first, others = first_of_each(keys, ids[owner])
         shared = first[among(keys[first], distinct(keys[others]))]
         rows = np.concatenate((first, shared, others))
         settled = np.arange(len(rows)) >= len(first)
         return ids[owner[rows]], versions[owner[rows]], keys[rows].view(np.int64), settled
 
-    given = versioned(docs).where("doc_id is not null")
+    given = with_marks(docs, copies).withColumn("_version", text_version())
     columns = {"doc_id": "long", "version": "long", "mark": "long", "settled": "boolean"}
     holders = Window.partitionBy("mark", F.when(F.col("settled"), F.col("doc_id")))
     return (
-        map_batches(given, work, columns)
+        map_batches(given, work, columns, ["doc_id", "_version", "text", MARKS])
         .withColumns({"first": F.min("doc_id").over(holders), "last": F.max("doc_id").over(holders)})
         .where("settled or first < last")
     )
@@ -119,6 +134,7 @@ def marks(docs: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """``doc_id, version`` and marks: where windows start that also start in a document with a smaller id.
+    Copies of a whole text have the mark ``WHOLE`` instead.
 
     All columns of ``docs`` go along, so that Spark can use its shuffled rows again to apply the marks."""
 
@@ -144,17 +160,19 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         settled = np.arange(len(rows)) >= len(first)
         return ids[owner[rows]], versions[owner[rows]], keys[rows].view(np.int64), places[rows], settled
 
-    held = marks(docs, window).groupBy("doc_id", "version").agg(F.collect_set("mark").alias(MARKS))
+    copies = whole_copies(docs)
+    held = marks(docs, copies, window).groupBy("doc_id", "version").agg(F.collect_set("mark").alias(MARKS))
     given = with_marks(docs, held).withColumn("_version", text_version())
     columns = {"doc_id": "long", "version": "long", "key": "long", "start": "int", "settled": "boolean"}
     holders = Window.partitionBy("key", F.when(F.col("settled"), F.col("doc_id")))
-    return (
+    found = (
         map_batches(given, work, columns, ["doc_id", "_version", "text", MARKS])
         .withColumn("first", F.min("doc_id").over(holders))
         .where("settled or first < doc_id")
         .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.col("start").cast("long")).alias(MARKS))
+        .agg(F.collect_set("start").alias(MARKS))
     )
+    return found.union(copies)
 
 
 def without_words(texts: pd.Series, starts: pd.Series, window: int) -> tuple[list[str | None], list[int]]:
@@ -164,12 +182,13 @@ def without_words(texts: pd.Series, starts: pd.Series, window: int) -> tuple[lis
         gone = 0
         if at is not None:
             words = text.encode().split()
+            at = np.asarray(at) if at[0] != WHOLE else np.arange(max(0, len(words) - window + 1))
             edges = np.zeros(len(words) + 1, np.int64)
             edges[at] += 1
-            np.subtract.at(edges, np.asarray(at) + window, 1)
+            edges[at + window] -= 1
             keep = np.cumsum(edges[:-1]) == 0
-            text = b" ".join(compress(words, keep.tolist())).decode()
             gone = len(words) - int(keep.sum())
+            text = b" ".join(compress(words, keep.tolist())).decode() if gone else text
         kept.append(text)
         removed.append(gone)
     return kept, removed
