@@ -76,7 +76,7 @@ def is_integral_long(v: Column) -> Column:
 
     Parsed decimals drop trailing zeros (``1.0`` becomes ``DECIMAL(1,0)``), so a
     decimal is integral exactly when its scale is 0. A double is integral when
-    it survives the round trip through its truncated long. The bigint read is
+    it is below 2^63 and survives the round trip through its truncated long. The bigint read is
     null when the value is out of range.
     """
     k = kind(v)
@@ -85,7 +85,7 @@ def is_integral_long(v: Column) -> Column:
     integral = (
         k.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
         | (k.startswith("DECIMAL(") & k.endswith(",0)"))
-        | ((k == "DOUBLE") & (as_double == as_long.cast("double")))
+        | ((k == "DOUBLE") & (as_double < F.lit(2.0**63)) & (as_double == as_long.cast("double")))
     )
     return F.coalesce(integral & as_long.isNotNull(), F.lit(False))
 

@@ -6,14 +6,13 @@ character by character) and a term anywhere in the text is a hit, so ``flu``
 hits "influx". Substring matching is what Chinese and Japanese text needs,
 since those scripts do not separate words.
 
-A lexicon is configuration, a few hundred terms at most, so its distinct
-lower-cased terms are read once and turned into literal expressions that every
-task evaluates JVM-side. The read is bounded by ``MAX_TERMS``; a larger table is
-refused rather than pulled into the Spark driver.
+A lexicon is configuration: its distinct lower-cased terms are read once and
+become one literal array that every task tests JVM-side.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,30 +25,24 @@ DISEASES = "diseases"
 DEPRESSION = "depression"
 DEFAULT_TAG_TOPICS = (DISEASES, DEPRESSION)
 
-MAX_TERMS = 20_000
+
+def lowered(text: Column) -> Column:
+    """Lower case character by character: a final capital sigma becomes the same letter as any other."""
+    return F.lower(F.replace(text, F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def lowered_terms(lexicon: DataFrame, topics: Iterable[str]) -> DataFrame:
     """Distinct ``(topic, lang, term)`` rows of the chosen topics, terms lower-cased."""
     return (
         lexicon.where(F.col("topic").isin(list(topics)))
-        .select("topic", "lang", F.lower("term").alias("term"))
+        .select("topic", "lang", lowered(F.col("term")).alias("term"))
         .distinct()
     )
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"{what}: more than {MAX_TERMS} terms; split the lexicon by topic")
-    return rows
-
-
 def terms_by_topic(lexicon: DataFrame, topics: Sequence[str]) -> dict[str, list[str]]:
     """Lower-cased distinct terms per topic, in sorted order."""
-    rows = _collect_bounded(
-        lowered_terms(lexicon, topics).select("topic", "term").distinct(), "lexicon"
-    )
+    rows = lowered_terms(lexicon, topics).select("topic", "term").distinct().collect()
     out: dict[str, list[str]] = {t: [] for t in topics}
     for r in rows:
         out[r["topic"]].append(r["term"])
@@ -57,7 +50,7 @@ def terms_by_topic(lexicon: DataFrame, topics: Sequence[str]) -> dict[str, list[
 
 
 def terms_by_lang(lexicon: DataFrame, topic: str) -> dict[str, list[str]]:
-    rows = _collect_bounded(lowered_terms(lexicon, [topic]).select("lang", "term"), "lexicon")
+    rows = lowered_terms(lexicon, [topic]).select("lang", "term").collect()
     out: dict[str, set[str]] = {}
     for r in rows:
         out.setdefault(r["lang"], set()).add(r["term"])
@@ -66,23 +59,22 @@ def terms_by_lang(lexicon: DataFrame, topic: str) -> dict[str, list[str]]:
 
 def minimal_terms(terms: Iterable[str]) -> list[str]:
     """Drop every term that contains another term: a hit on it implies a hit on the shorter one."""
-    uniq = sorted(set(terms), key=lambda t: (len(t), t))
-    kept: list[str] = []
-    for t in uniq:
-        if not any(k in t for k in kept):
-            kept.append(t)
-    return kept
+    kept: dict[str, None] = {}
+    for t in sorted(set(terms), key=lambda t: (len(t), t)):
+        parts = (t[i:j] for i in range(len(t)) for j in range(i + 1, len(t) + 1))
+        if "" not in kept and not any(part in kept for part in parts):
+            kept[t] = None
+    return list(kept)
+
+
+def _literal(terms: Sequence[str]) -> Column:
+    """One constant array, however many terms there are."""
+    return F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
 
 
 def mentions_any(lowered_text: Column, terms: Sequence[str]) -> Column:
     """True when the lower-cased text contains at least one of the (lower-cased) terms."""
-    kept = minimal_terms(terms)
-    if not kept:
-        return F.lit(False)
-    cond = lowered_text.contains(F.lit(kept[0]))
-    for t in kept[1:]:
-        cond = cond | lowered_text.contains(F.lit(t))
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(F.exists(_literal(minimal_terms(terms)), lowered_text.contains), F.lit(False))
 
 
 def hits(lowered_text: Column, labels: dict[str, Sequence[str]]) -> Column:
@@ -95,7 +87,4 @@ def hits(lowered_text: Column, labels: dict[str, Sequence[str]]) -> Column:
 
 def term_hits(lowered_text: Column, terms: Sequence[str]) -> Column:
     """Array of every term that occurs in the text, each once."""
-    uniq = sorted(set(terms))
-    if not uniq:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(lowered_text.contains(F.lit(t)), F.lit(t)) for t in uniq]))
+    return F.coalesce(F.filter(_literal(sorted(set(terms))), lowered_text.contains), F.array().cast("array<string>"))

@@ -12,6 +12,8 @@ number of keys times the covered time span, not by the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def running_aggregate(
     inside = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1
     )
-    scanned = df.join(carried, [*keys, chunk]).withColumn("_inside", agg(value).over(inside))
+    scanned = with_carried(df, carried, [*keys, chunk]).withColumn("_inside", agg(value).over(inside))
     if how == "sum" and inclusive:
         result = F.coalesce(F.col("_carried"), F.lit(0)) + F.col("_inside")
     elif how == "sum":
@@ -75,11 +77,17 @@ def previous_values(
     carried = last.select(*keys, chunk, F.lag("_last").over(w_chunks).alias("_carried"))
     inside = Window.partitionBy(*keys, chunk).orderBy(*order)
     return (
-        df.join(carried, [*keys, chunk])
+        with_carried(df, carried, [*keys, chunk])
         .withColumn(out, F.coalesce(F.lag(vals).over(inside), F.col("_carried")))
         .drop("_carried")
     )
 
 
-def struct_field(col: str, field: str) -> Column:
-    return F.col(col).getField(field)
+def with_carried(df: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the values that ``carried`` has for its chunk.
+
+    Keys are compared null-safely. A plain comparison would let Spark filter nulls on one side only, and the two sides,
+    which come from the same rows, could no longer share one shuffle."""
+    theirs = carried.select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_carried")
+    same = reduce(and_, (df[k].eqNullSafe(theirs[f"_key_{k}"]) for k in keys))
+    return df.join(theirs, same).drop(*theirs.columns[:-1])

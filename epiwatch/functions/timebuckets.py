@@ -21,10 +21,6 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_millis(bucket_start_ms(ts, seconds))
 
 
-def bucket_end(ts: Column, seconds: int) -> Column:
-    return F.timestamp_millis(bucket_start_ms(ts, seconds) + F.lit(seconds * 1000))
-
-
 def epoch_second(ts: Column) -> Column:
     return (bucket_start_ms(ts, 1) / F.lit(1000)).cast("bigint")
 

@@ -25,7 +25,7 @@ def symptom_mentions(posts: DataFrame, lexicon: DataFrame, topic: str = L.SYMPTO
 
 def with_lowered_text(posts: DataFrame) -> DataFrame:
     """Add ``_ltext``, the lower-cased text, computed once however many terms test it."""
-    return compute_once(posts, posts.columns, {"_ltext": F.lower(F.col("text"))})
+    return compute_once(posts, posts.columns, {"_ltext": L.lowered(F.col("text"))})
 
 
 def symptom_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -6,10 +6,8 @@ suffix, prefix or contains search, and everything else, including an inner
 is not used.
 
 Exact patterns (no wildcard) are an equi-join on the lower-cased location and
-scale with both sides. Wildcard patterns need a per-row string test; the
-pattern table is small by nature (a list of searches), its size is checked,
-and it is broadcast to a nested-loop join whose cost is linear in the
-searched table.
+scale with both sides. Wildcard patterns need a string test of every pattern on
+every row; Spark sends the pattern table to all tasks while it is small.
 """
 
 from __future__ import annotations
@@ -19,23 +17,18 @@ from pyspark.sql import functions as F
 
 from epiwatch.functions.locations import pattern_matches, split_pattern
 
-MAX_WILDCARD_PATTERNS = 100_000
-
 
 def search(table: DataFrame, patterns: DataFrame, location_col: str = "location") -> DataFrame:
     """One row per pattern and matching table row: the pattern columns, then the table's columns."""
     split = split_pattern(patterns)
     exact = split.where(~F.col("lead") & ~F.col("trail")).select("pattern_id", "pattern", "needle")
     wild = split.where(F.col("lead") | F.col("trail"))
-    n_wild = wild.limit(MAX_WILDCARD_PATTERNS + 1).count()
-    if n_wild > MAX_WILDCARD_PATTERNS:
-        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard patterns")
     cols = table.columns
     keyed = table.withColumn("_lower", F.lower(F.col(location_col)))
     by_eq = exact.join(keyed, exact["needle"] == keyed["_lower"]).select(
         "pattern_id", "pattern", *[keyed[c] for c in cols]
     )
-    w = F.broadcast(wild.select("pattern_id", "pattern", "needle", "lead", "trail"))
+    w = wild.select("pattern_id", "pattern", "needle", "lead", "trail")
     cond = pattern_matches(keyed[location_col], w["needle"], w["lead"], w["trail"])
     by_wild = keyed.join(w, cond).select("pattern_id", "pattern", *[keyed[c] for c in cols])
     return by_eq.unionByName(by_wild)

@@ -11,6 +11,8 @@ from epiwatch.functions.scans import previous_values
 from epiwatch.operators import totals, windows
 from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common
+from epiwatch.session import new_run_folder
+from epiwatch.streaming import store
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -76,16 +78,17 @@ def running_posts(spark: SparkSession, folder: str) -> DataFrame:
     per_raw = w30.groupBy("location").agg(
         F.sum("counter").alias("counter"), F.max_by("created_at", "window_start").alias("created_at")
     )
-    return totals.seeded_raw_totals(per_raw, common.seed_totals(spark, folder)).select(
-        "location", "created_at", "counter"
-    )
+    rows = totals.seeded_raw_totals(per_raw, common.seed_totals(spark, folder))
+    table = new_run_folder(spark, "location-totals")
+    return store.upsert(spark, table, rows.select("location", "created_at", "counter"), "location")
 
 
 def location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw location, the weight and first ``created_at`` of its latest 5-second window."""
     posts = common.located_posts(spark, folder, ("part", "seq", "arrival_ts", "location", "counter", "created_at"))
     w5 = windows.weight_with_first_created(posts, 5)
-    return totals.latest_window(w5, ["created_at", "counter"]).select("location", "created_at", "counter")
+    rows = totals.latest_window(w5, ["created_at", "counter"]).select("location", "created_at", "counter")
+    return store.upsert(spark, new_run_folder(spark, "location-counts"), rows, "location")
 
 
 def post_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,34 +12,3 @@ ENVELOPE = T.StructType(
         T.StructField("seq", T.LongType(), True),
     ]
 )
-
-POST = T.StructType(
-    [
-        T.StructField("part", T.IntegerType(), True),
-        T.StructField("seq", T.LongType(), True),
-        T.StructField("arrival_ts", T.TimestampType(), True),
-        T.StructField("text", T.StringType(), True),
-        T.StructField("created_at", T.LongType(), True),
-        T.StructField("location", T.StringType(), True),
-        T.StructField("counter", T.LongType(), True),
-        T.StructField("updated_at", T.LongType(), True),
-    ]
-)
-
-READING = T.StructType(
-    [
-        T.StructField("part", T.IntegerType(), True),
-        T.StructField("seq", T.LongType(), True),
-        T.StructField("arrival_ts", T.TimestampType(), True),
-        T.StructField("location", T.StringType(), True),
-        T.StructField("created_at", T.LongType(), True),
-        T.StructField("aqi", T.LongType(), True),
-        T.StructField("severity", T.StringType(), True),
-    ]
-)
-
-MENTION_TOTALS = "location string, mentions bigint, updated_ms bigint"
-AIR_QUALITY = "location string, aqi bigint, severity string, updated_ms bigint"
-MENTION_HISTORY = "epoch_day bigint, mentions bigint, location string"
-POST_RATE = "epoch_second bigint, posts bigint"
-LOCATION_COUNTS = "location string, created_at bigint, counter bigint"

@@ -16,6 +16,9 @@ DAY_HISTORY = "day_history"
 LEXICON = "term_lists"
 PATTERNS = "search_patterns"
 
+#: Session setting: partitions over which a topic's messages are dealt before they are decoded.
+TOPIC_PARTITIONS = "epiwatch.topicPartitions"
+
 TOPIC_TABLES = {"posts": POSTS, "readings": READINGS}
 
 
@@ -28,24 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed topic with the fixed envelope schema (no inference).
-
-    Decoding is the most expensive step of every job and runs in the scan's
-    tasks. A large table has far more splits than the cluster has cores, so
-    the scan is used as it is. A small table landed as a single Parquet row
-    group would be decoded by one task, so when the scan has fewer splits than
-    the default parallelism it is spread round-robin first; the shuffle is then
-    of a table smaller than one split per core.
-    """
-    return spread_if_small(spark.read.schema(ENVELOPE).parquet(table_path(folder, name)))
-
-
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A landed topic with the fixed envelope schema (no inference)."""
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many partitions as the session's ``epiwatch.topicPartitions`` says, or as it is if unset.
+
+    Decoding is the most expensive step of every job and runs where the messages are read. Set this where topics land
+    in few, large row groups, which few tasks would decode."""
+    partitions = df.sparkSession.conf.get(TOPIC_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:

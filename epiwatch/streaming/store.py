@@ -4,8 +4,9 @@ Structured Streaming may run a micro-batch again after a failure, with the
 same batch id and the same input. Every write here goes to a new attempt
 folder under the folder of its batch id, and readers use only the newest
 attempt of each batch, so a replayed batch supersedes exactly what it wrote
-before and nothing is counted twice. Nothing is deleted: a superseded attempt
-stays on disk until an operator compacts the table.
+before and nothing is counted twice. An attempt counts once its write has
+finished. Snapshot tables are read from their newest batch alone, and a job
+removes the snapshots that it wrote itself once two newer ones exist.
 
 Batch ids restart with a new checkpoint, so a table folder belongs to one
 checkpoint; :class:`JobFolders` keeps them side by side.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,22 +42,47 @@ class JobFolders:
         return os.path.join(self.root, name)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a new attempt of ``batch_id`` under ``path``; it supersedes earlier attempts."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={time.time_ns()}"))
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new attempt of ``batch_id`` under ``path`` and return its folder."""
+    folder = os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={time.time_ns()}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    return folder
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest attempt of every batch, with ``batch_id``; None before the first write."""
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it knows it."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
+
+
+def finished_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """The newest completely written attempt of each batch."""
+    files, _ = _file_system(spark, path)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
+    newest: dict[int, tuple[int, str]] = {}
+    for status in files.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        batch_id = int(folder.getParent().getName().partition("=")[2])
+        attempt = int(folder.getName().partition("=")[2])
+        newest[batch_id] = max(newest.get(batch_id, (0, "")), (attempt, folder.toString()))
+    return {batch_id: folder for batch_id, (_, folder) in newest.items()}
+
+
+def _read(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame | None:
+    """Rows of the given attempts with ``batch_id``; None if there are none at all."""
+    if not folders:
+        return None
     try:
-        rows = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+        return spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # partitioned tables without rows have no files
+            raise
         return None
-    newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return rows.join(F.broadcast(newest), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest attempt of every batch, with ``batch_id``; None before the first write."""
+    return _read(spark, path, list(finished_attempts(spark, path).values()))
 
 
 def before(df: DataFrame | None, batch_id: int) -> DataFrame | None:
@@ -64,20 +91,42 @@ def before(df: DataFrame | None, batch_id: int) -> DataFrame | None:
 
 
 def latest_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the latest batch before ``batch_id``, or None."""
-    snaps = before(read_batches(spark, path), batch_id)
-    if snaps is None:
-        return None
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    if last is None:
+    """The snapshot written by the latest batch before ``batch_id``; None before the first batch.
+
+    A later batch without one means that the table was lost, which must not pass for an empty table."""
+    earlier = {b: folder for b, folder in finished_attempts(spark, path).items() if b < batch_id}
+    if not earlier:
+        if batch_id > 0:
+            raise RuntimeError(f"{path} has no snapshot from before batch {batch_id}; restore it or start a new job")
         return None
-    return snaps.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    return _read(spark, path, [earlier[max(earlier)]]).drop(BATCH)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest snapshot of a snapshot table."""
-    snaps = read_batches(spark, path)
-    if snaps is None:
-        return None
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    return None if last is None else snaps.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    attempts = finished_attempts(spark, path)
+    return _read(spark, path, [attempts[max(attempts)]]).drop(BATCH) if attempts else None
+
+
+class Snapshots:
+    """A table that each batch writes whole. Of those written by this object, the newest two batches stay."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.own: dict[int, list[str]] = defaultdict(list)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.own[batch_id].append(write_batch(df, self.path, batch_id))
+        for old in [b for b in self.own if b < batch_id - 1]:
+            for folder in self.own.pop(old):
+                files, there = _file_system(self.spark, folder)
+                files.delete(there, True)
+
+
+def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
+    """Put ``rows`` into the table at ``path``, in place of those with the same ``key``, and return the table."""
+    attempts = finished_attempts(spark, path)
+    stored = read_latest(spark, path)
+    merged = rows if stored is None else rows.unionByName(stored.join(rows, key, "left_anti"))
+    write_batch(merged, path, max(attempts, default=-1) + 1)
+    return read_latest(spark, path)

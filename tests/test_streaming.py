@@ -5,45 +5,39 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from conftest import data_folder, rows_of
+from pyspark.sql import functions as F
 
 from epiwatch.plans import air_quality, common, totals
 from epiwatch.sources import tables, topics
-from epiwatch.streaming import jobs
+from epiwatch.streaming import jobs, store
 from epiwatch.streaming.store import JobFolders
 
 FOLDER = data_folder("odd")
 
 
 def _split(spark, name: str, parts: int) -> list[str]:
-    """The topic table cut into ``parts`` arrival-ordered file sets, one folder each."""
+    """The topic table cut by arrival time into ``parts`` folders."""
     root = tempfile.mkdtemp(prefix="epiwatch-split-")
-    df = tables.read_topic(spark, FOLDER, name)
+    df = tables.read_topic(spark, FOLDER, name).withColumn("_ms", F.unix_millis("arrival_ts"))
+    cuts = df.approxQuantile("_ms", [i / parts for i in range(1, parts)], 0.01)
     out = []
-    bounds = df.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
-    edges = [None, *bounds, None]
-    for i in range(parts):
-        cond = []
-        if edges[i] is not None:
-            cond.append(df["seq"] > edges[i])
-        if edges[i + 1] is not None:
-            cond.append(df["seq"] <= edges[i + 1])
-        piece = df
-        for c in cond:
-            piece = piece.where(c)
-        path = os.path.join(root, f"part-{i}")
-        piece.write.parquet(path)
-        out.append(path)
+    for i, (low, high) in enumerate(zip([float("-inf"), *cuts], [*cuts, float("inf")])):
+        out.append(os.path.join(root, f"part-{i}"))
+        df.where((F.col("_ms") > low) & (F.col("_ms") <= high)).drop("_ms").coalesce(1).write.parquet(out[-1])
     return out
 
 
-def _run(spark, source_dir: str, handler, folders: JobFolders, twice_batch: int | None = None):
+def _run(spark, source_dir: str, handler, folders: JobFolders, twice_batch: int | None = None) -> list[int]:
+    """Take in one file per micro-batch; the batch ids that the handler got, ``twice_batch`` being given twice."""
     stream = topics.file_stream(spark, source_dir, max_files_per_trigger=1)
+    given = []
 
     def process(df, batch_id):
-        handler.process(df, batch_id)
-        if batch_id == twice_batch:
+        for _ in range(1 + (batch_id == twice_batch)):
             handler.process(df, batch_id)
+            given.append(batch_id)
 
     q = (
         stream.writeStream.option("checkpointLocation", folders.checkpoint)
@@ -52,7 +46,7 @@ def _run(spark, source_dir: str, handler, folders: JobFolders, twice_batch: int
         .start()
     )
     q.awaitTermination()
-
+    return given
 
 
 def test_posts_job_restarts_and_replays(spark):
@@ -69,6 +63,7 @@ def test_posts_job_restarts_and_replays(spark):
             common.day_history(spark, FOLDER),
         )
 
+    given = []
     for upto, twice in [(1, None), (2, 1), (3, None)]:
         # Each pass adds files and restarts from the same checkpoint.
         for i, piece in enumerate(pieces[:upto]):
@@ -76,7 +71,8 @@ def test_posts_job_restarts_and_replays(spark):
             if not os.path.exists(marker):
                 spark.read.parquet(piece).write.mode("append").parquet(source)
                 os.makedirs(marker)
-        _run(spark, source, job(), folders, twice_batch=twice)
+        given += _run(spark, source, job(), folders, twice_batch=twice)
+    assert given == [0, 1, 1, 2]
     final = job()
     cols = ("location", "mentions", "updated_ms")
     assert rows_of(final.read_totals(), *cols) == rows_of(totals.symptom_totals(spark, FOLDER), *cols)
@@ -95,7 +91,7 @@ def test_air_quality_job_any_batch_split(spark):
         spark.read.parquet(piece).write.mode("append").parquet(source)
     folders = JobFolders(tempfile.mkdtemp(prefix="epiwatch-job-"))
     handler = jobs.AirQualityJob(spark, folders, common.seed_air_quality(spark, FOLDER))
-    _run(spark, source, handler, folders, twice_batch=0)
+    assert _run(spark, source, handler, folders, twice_batch=0) == [0, 0, 1, 2]
     cols = ("location", "aqi", "severity", "updated_ms")
     assert rows_of(handler.read_table(), *cols) == rows_of(air_quality.air_quality_table(spark, FOLDER), *cols)
 
@@ -109,8 +105,49 @@ def test_landing_stores_each_offset_once(spark):
     spark.read.parquet(pieces[0]).write.mode("append").parquet(source)
     folders = JobFolders(tempfile.mkdtemp(prefix="epiwatch-job-"))
     handler = jobs.LandingJob(spark, folders, "posts")
-    _run(spark, source, handler, folders, twice_batch=1)
+    assert _run(spark, source, handler, folders, twice_batch=1) == [0, 1, 1, 2]
     landed = handler.read_table()
     distinct = tables.posts(spark, FOLDER).select("part", "seq").distinct().count()
     assert landed.count() == distinct
     assert landed.select("part", "seq").distinct().count() == distinct
+
+
+def test_snapshots_stay_level_and_are_not_lost_silently(spark):
+    path = tempfile.mkdtemp(prefix="epiwatch-snapshots-")
+    table = store.Snapshots(spark, path)
+    for batch_id in range(6):
+        table.write(spark.range(batch_id + 1), batch_id)
+        table.write(spark.range(batch_id + 1), batch_id)
+    assert sorted(store.finished_attempts(spark, path)) == [4, 5]
+    assert store.latest_snapshot(spark, path, 5).count() == 5 and store.read_latest(spark, path).count() == 6
+    with pytest.raises(RuntimeError):
+        store.latest_snapshot(spark, path + "-lost", 3)
+
+
+def test_unfinished_attempts_do_not_count(spark):
+    path = tempfile.mkdtemp(prefix="epiwatch-attempts-")
+    store.write_batch(spark.range(3), path, 0)
+    os.remove(os.path.join(store.write_batch(spark.range(9), path, 0), "_SUCCESS"))
+    assert store.read_batches(spark, path).count() == 3
+
+
+def test_upsert_replaces_rows_of_the_same_key(spark):
+    path = tempfile.mkdtemp(prefix="epiwatch-upsert-")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "location string, counter long")
+    second = spark.createDataFrame([("b", 5), ("c", 3)], "location string, counter long")
+    for rows in (first, second, second):
+        table = store.upsert(spark, path, rows, "location")
+    assert rows_of(table, "location", "counter") == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_kafka_options_and_envelope(spark):
+    options = topics.kafka_options("host:9092", "posts", 100)
+    assert options["subscribe"] == "posts" and options["maxOffsetsPerTrigger"] == "100"
+    assert not {"failOnDataLoss", "kafka.group.id"} & set(options)
+    record = spark.sql("select binary('x') value, timestamp'2026-01-01' timestamp, 3 partition, 7L offset, 'k' key")
+    assert topics.kafka_envelope(record).first().asDict() == {
+        "value": "x",
+        "arrival_ts": record.first().timestamp,
+        "part": 3,
+        "seq": 7,
+    }
