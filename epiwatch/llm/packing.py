@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epiwatch.llm.common import map_batches, read_table, texts_of
 
-WORD_MEMO = 600_000
+WORD_MEMO = 900_000
 
 
 @lru_cache(maxsize=2)
@@ -25,7 +25,7 @@ def word_encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {"": b""}
+    return tokenizer, Tokenizer(tokenizer.model), {"": b""}
 
 
 def word_ids(texts: list[str], path: str) -> list[bytes]:
@@ -33,16 +33,19 @@ def word_ids(texts: list[str], path: str) -> list[bytes]:
 
     For tokenizers that lower-case, drop white space and never join tokens across it. Each distinct word is encoded
     once and remembered. A final full stop or comma after letters is a token of its own, so it is looked up apart."""
-    tokenizer, memo = word_encoder(path)
+    tokenizer, model, memo = word_encoder(path)
     if len(memo) > WORD_MEMO:
         memo.clear()
         memo[""] = b""
     split = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
     new = set().union(*split).difference(memo)
     stems = {w: w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}
-    plain = sorted((new.difference(stems) | set(stems.values()) | {".", ","}).difference(memo))
-    for word, encoded in zip(plain, tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-        memo[word] = array("I", encoded.ids).tobytes()
+    plain = (new.difference(stems) | set(stems.values()) | {".", ","}).difference(memo)
+    simple = [w for w in plain if w.isascii() and w.isalpha()]  # nothing to normalise or split in these
+    other = list(plain.difference(simple))
+    for words, encoder in ((simple, model), (other, tokenizer)):
+        for word, encoded in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False)):
+            memo[word] = array("I", encoded.ids).tobytes()
     for word, stem in stems.items():
         memo[word] = memo[stem] + memo[word[-1]]
     return [b"".join(map(memo.__getitem__, words)) for words in split]
