@@ -134,7 +134,8 @@ class ToxicityModel:
         return made
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.features(texts) @ self.weights))
+        parts = [self.features(texts[at : at + 500]) @ self.weights for at in range(0, len(texts), 500)]
+        return 1 / (1 + np.exp(-np.concatenate(parts or [np.empty(0)])))
 
 
 def quoted(text: str, start: int, end: int) -> bool:
