@@ -9,7 +9,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import regex
@@ -25,7 +25,8 @@ CHUNKS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: The public split pattern of byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 FOREVER = 1 << 60
-MEMO = 500_000
+#: Chunks, and pairs of tokens, to remember at most; a full memory starts anew.
+MEMO = 350_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,13 +57,18 @@ class BytePairCodec:
             left, right = (self.ids[as_bytes(part)] for part in pair)
             self.rank[left, right] = rank
             self.parts[self.ids[as_bytes("".join(pair))]] = left, right, rank
-        self.automaton = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            self.automaton.add_word(token, (i, len(token)))
-        self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.memo: dict[str, bytes] = {}
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Gives, at every place of a word, all tokens that end there."""
+        automaton = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            automaton.add_word(token, (i, len(token)))
+        automaton.make_automaton()
+        return automaton
+
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of a token while it is merged, with the rank of the merge that ends it."""
         found, until = [(token, FOREVER)], FOREVER
@@ -76,9 +82,10 @@ class BytePairCodec:
         """Whether two tokens stay apart: no merge across their border comes before those that build them.
 
         Of equal merges the leftmost comes first."""
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is None:
-            known = self.compatible[left, right] = not any(
+            known = self.compatible[pair] = not any(
                 rank < left_until and rank <= right_until
                 for a, left_until in self.edge(left, 1)
                 for b, right_until in self.edge(right, 0)
@@ -111,8 +118,9 @@ class BytePairCodec:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers. Strings of special tokens get their own ids."""
         memo, out = self.memo, []
-        if len(memo) > MEMO or len(self.compatible) > 2 * MEMO:
+        if len(memo) > MEMO:
             memo.clear()
+        if len(self.compatible) > MEMO:
             self.compatible.clear()
         for part in self.special_pattern.split(text) if self.special_pattern else [text]:
             if part in self.special:
