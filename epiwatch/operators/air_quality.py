@@ -7,7 +7,9 @@ reading without ``aqi`` stores -99 over an earlier real value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiwatch.functions.scans import previous_values
@@ -15,6 +17,7 @@ from epiwatch.functions.timebuckets import bucket_start_ms
 from epiwatch.operators.windows import arrival_order
 
 MISSING_AQI = -99
+ALERT_THRESHOLDS = (50, 100, 150, 200, 300)
 
 
 def latest_per_location(stored: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def merge_over_seed(latest: DataFrame, seed: DataFrame) -> DataFrame:
     return latest.unionByName(kept_seed)
 
 
-def change_log(stored: DataFrame, seed: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def change_log(stored: DataFrame, seed: DataFrame, chunk_seconds: int = 1) -> DataFrame:
     """One row per reading whose ``(aqi, severity)`` differs from the location's state before it.
 
     The state before a reading is the previous reading's values (or the seed
@@ -72,6 +75,50 @@ def change_log(stored: DataFrame, seed: DataFrame, chunk_seconds: int = 3600) ->
     )
 
 
+def alert_level(aqi: Column, thresholds: Sequence[int] = ALERT_THRESHOLDS) -> Column:
+    """How many of the thresholds ``aqi`` exceeds."""
+    return F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda threshold: threshold < aqi))
+
+
+def alerts(
+    stored: DataFrame, seed: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS, chunk_seconds: int = 1
+) -> DataFrame:
+    """One row per reading whose alert level differs from that of the location's previous one.
+
+    Only readings with a real ``aqi`` count. The seed row precedes a location's first reading; without one the level
+    before it is 0."""
+    real = F.col("aqi") != MISSING_AQI
+    chunked = stored.where(real).withColumns(
+        {"_chunk": bucket_start_ms(F.col("arrival_ts"), chunk_seconds), "_ms": F.unix_millis("arrival_ts")}
+    )
+    order = ["arrival_ts", "part", "seq"]
+    followed = previous_values(chunked, ["location"], order, "_chunk", ["aqi", "severity", "_ms"], "_prev")
+    opening = F.struct("aqi", F.coalesce("severity", F.lit("")).alias("severity"), F.col("updated_ms").alias("_ms"))
+    seeds = seed.where(real).select("location", opening.alias("_seed"))
+    levels = {
+        "_prev": F.coalesce("_prev", "_seed"),
+        "level": alert_level(F.col("aqi"), thresholds),
+    }
+    compared = followed.join(seeds, "location", "left").withColumns(levels)
+    known = F.col("_prev").isNotNull()
+    prev_level = F.when(known, alert_level(F.col("_prev.aqi"), thresholds)).otherwise(0)
+    return (
+        compared.withColumn("prev_level", prev_level)
+        .where("level != prev_level")
+        .select(
+            "location",
+            *order,
+            "aqi",
+            "severity",
+            "level",
+            F.col("_prev.aqi").alias("prev_aqi"),
+            F.col("_prev.severity").alias("prev_severity"),
+            F.col("_prev._ms").alias("prev_ms"),
+            "prev_level",
+        )
+    )
+
+
 def severity_summary(table: DataFrame) -> DataFrame:
     """Per stored severity label: rows, rows with a real aqi, and their mean and maximum aqi."""
     real = F.col("aqi") != F.lit(MISSING_AQI)

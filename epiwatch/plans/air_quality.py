@@ -35,6 +35,11 @@ def air_quality_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return AQ.change_log(stored_readings(spark, folder), common.seed_air_quality(spark, folder))
 
 
+def air_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that take their location to another alert level, with the reading before."""
+    return AQ.alerts(stored_readings(spark, folder), common.seed_air_quality(spark, folder))
+
+
 def air_quality_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     return AQ.severity_summary(air_quality_table(spark, folder))
 

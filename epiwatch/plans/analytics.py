@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiwatch.functions import lexicon as L
+from epiwatch.functions.locations import normalize_location
 from epiwatch.functions.timebuckets import bucket_start_ms
-from epiwatch.operators import activity
+from epiwatch.operators import activity, episodes, filters
+from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common, decoding
+from epiwatch.session import new_run_folder
+from epiwatch.streaming import store
 
 
 def activity_sessions_by_location(spark: SparkSession, folder: str, gap_seconds: int = 30) -> DataFrame:
@@ -18,6 +23,31 @@ def mention_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return activity.spikes(common.kept_posts(spark, folder))
 
 
+def outbreak_episodes(spark: SparkSession, folder: str, gap_minutes: int = 5, table: str | None = None) -> DataFrame:
+    """Outbreak episodes per location, written to ``table`` (a new one if not given) by location and start.
+
+    Symptom posts are decoded once and stored with their terms, as several steps read them."""
+    terms = L.terms_by_topic(common.lexicon(spark, folder), [L.SYMPTOMS])[L.SYMPTOMS]
+    located = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder)))
+    tagged = located.where(L.mentions_any(F.col("_ltext"), terms)).select(
+        "part",
+        "seq",
+        "arrival_ts",
+        normalize_location(F.col("location")).alias("location"),
+        "counter",
+        L.term_hits(F.col("_ltext"), terms).alias("terms"),
+    )
+    posts_folder = new_run_folder(spark, "symptom-posts")
+    one_per_message(tagged).write.parquet(posts_folder)
+    found = episodes.outbreak_episodes(
+        spark.read.parquet(posts_folder),
+        decoding.air_quality_defaults(spark, folder),
+        common.seed_air_quality(spark, folder),
+        gap_minutes,
+    )
+    return store.upsert(spark, table or new_run_folder(spark, "outbreak-episodes"), found, ["location", "start_ts"])
+
+
 def mention_trend_by_location(spark: SparkSession, folder: str, min_active: int = 30) -> DataFrame:
     kept = common.kept_posts(spark, folder)
     span = kept.agg(

@@ -50,11 +50,9 @@ def mentions_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Symptom posts and weight per lexicon language whose terms they hit; a post may count
     under several languages. Languages without a hit report zeros."""
     lex = common.lexicon(spark, folder)
-    by_lang = L.terms_by_lang(lex, L.SYMPTOMS)
-    kept = common.kept_posts(spark, folder, ("part", "seq", "text", "counter"), normalized=False)
-    tagged = filters.with_lowered_text(kept).select(
-        F.explode(L.hits(F.col("_ltext"), by_lang)).alias("lang"), "counter"
-    )
+    langs_hit = L.hits(F.col("_ltext"), L.terms_by_lang(lex, L.SYMPTOMS))
+    posts = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder)))
+    tagged = one_per_message(posts.select("part", "seq", "counter", F.explode(langs_hit).alias("lang")))
     counts = tagged.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), F.sum("counter").alias("mentions"))
     langs = lex.where(F.col("topic") == L.SYMPTOMS).select("lang").distinct()
     return langs.join(counts, "lang", "left").select(
@@ -68,13 +66,9 @@ def term_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Symptom posts containing each distinct lower-cased symptom term; zero for terms without a hit."""
     lex = common.lexicon(spark, folder)
     terms = L.terms_by_topic(lex, [L.SYMPTOMS])[L.SYMPTOMS]
-    kept = common.kept_posts(spark, folder, ("part", "seq", "text"), normalized=False)
-    counts = (
-        filters.with_lowered_text(kept)
-        .select(F.explode(L.term_hits(F.col("_ltext"), terms)).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+    posts = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder)))
+    found = one_per_message(posts.select("part", "seq", F.explode(L.term_hits(F.col("_ltext"), terms)).alias("term")))
+    counts = found.groupBy("term").agg(F.count(F.lit(1)).alias("posts"))
     all_terms = L.lowered_terms(lex, [L.SYMPTOMS]).select("term").distinct()
     return all_terms.join(counts, "term", "left").select(
         "term", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")
@@ -106,6 +100,27 @@ def topic_mentions_by_location_5s(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def topic_share_by_hour(spark: SparkSession, folder: str, topics: Sequence[str] | None = None) -> DataFrame:
+    """Share of located posts that mention each topic, per hour and normalised location.
+
+    Without ``topics``, all topics of the lexicon count. Topics that nobody mentions have a row with a share of 0."""
+    lex = common.lexicon(spark, folder)
+    chosen = topics or sorted(row["topic"] for row in lex.select("topic").distinct().collect())
+    posts = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder))).select(
+        "part",
+        "seq",
+        bucket_start(F.col("arrival_ts"), 3600).alias("hour_start"),
+        normalize_location(F.col("location")).alias("location"),
+        L.hits(F.col("_ltext"), L.terms_by_topic(lex, chosen)).alias("_topics"),
+    )
+    counts = [F.count_if(F.array_contains("_topics", topic)).alias(f"_{i}") for i, topic in enumerate(chosen)]
+    per_hour = one_per_message(posts).groupBy("hour_start", "location").agg(F.count(F.lit(1)).alias("posts"), *counts)
+    rows = [F.struct(F.lit(topic).alias("topic"), F.col(f"_{i}").alias("topic_posts")) for i, topic in enumerate(chosen)]
+    return per_hour.select("hour_start", "location", "posts", F.inline(F.array(*rows))).select(
+        "hour_start", "location", "topic", "posts", "topic_posts", (F.col("topic_posts") / F.col("posts")).alias("share")
+    )
+
+
 def symptom_share_by_location_day(spark: SparkSession, folder: str) -> DataFrame:
     """Share of located valid posts that mention a symptom, per normalised location and day."""
     lex = common.lexicon(spark, folder)

@@ -123,7 +123,7 @@ class Snapshots:
                 files.delete(there, True)
 
 
-def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
+def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
     """Put ``rows`` into the table at ``path``, in place of those with the same ``key``, and return the table."""
     attempts = finished_attempts(spark, path)
     stored = read_latest(spark, path)
