@@ -5,8 +5,8 @@ same batch id and the same input. Every write here goes to a new attempt
 folder under the folder of its batch id, and readers use only the newest
 attempt of each batch, so a replayed batch supersedes exactly what it wrote
 before and nothing is counted twice. An attempt counts once its write has
-finished. Snapshot tables are read from their newest batch alone, and a job
-removes the snapshots that it wrote itself once two newer ones exist.
+finished. Tables whose rows change are :class:`Snapshots`, of which a job
+removes the versions that it has replaced.
 
 Batch ids restart with a new checkpoint, so a table folder belongs to one
 checkpoint; :class:`JobFolders` keeps them side by side.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import time
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -55,17 +54,21 @@ def _file_system(spark: SparkSession, path: str):
     return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
 
 
-def finished_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """The newest completely written attempt of each batch."""
+def _attempts(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """Batch, attempt and folder of every completely written attempt, oldest first."""
     files, _ = _file_system(spark, path)
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
-    newest: dict[int, tuple[int, str]] = {}
-    for status in files.globStatus(pattern) or []:
-        folder = status.getPath().getParent()
-        batch_id = int(folder.getParent().getName().partition("=")[2])
-        attempt = int(folder.getName().partition("=")[2])
-        newest[batch_id] = max(newest.get(batch_id, (0, "")), (attempt, folder.toString()))
-    return {batch_id: folder for batch_id, (_, folder) in newest.items()}
+    folders = [status.getPath().getParent() for status in files.globStatus(pattern) or []]
+    return sorted((_number(f.getParent().getName()), _number(f.getName()), f.toString()) for f in folders)
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.rpartition("=")[2])
+
+
+def finished_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """The newest completely written attempt of each batch, oldest batch first."""
+    return {batch_id: folder for batch_id, _, folder in _attempts(spark, path)}
 
 
 def _read(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame | None:
@@ -90,43 +93,73 @@ def before(df: DataFrame | None, batch_id: int) -> DataFrame | None:
     return None if df is None else df.where(F.col(BATCH) < F.lit(batch_id))
 
 
-def latest_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the latest batch before ``batch_id``; None before the first batch.
-
-    A later batch without one means that the table was lost, which must not pass for an empty table."""
-    earlier = {b: folder for b, folder in finished_attempts(spark, path).items() if b < batch_id}
-    if not earlier:
-        if batch_id > 0:
-            raise RuntimeError(f"{path} has no snapshot from before batch {batch_id}; restore it or start a new job")
-        return None
-    return _read(spark, path, [earlier[max(earlier)]]).drop(BATCH)
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest snapshot of a snapshot table."""
-    attempts = finished_attempts(spark, path)
-    return _read(spark, path, [attempts[max(attempts)]]).drop(BATCH) if attempts else None
-
-
 class Snapshots:
-    """A table that each batch writes whole. Of those written by this object, the newest two batches stay."""
+    """A table that each batch writes anew: all of it or, where ``by`` names a day column, all of the days it touches.
+
+    Readers see the newest version of each day. A version that this object wrote is removed when the batch after the
+    one that replaced it is written, so a batch can still run again and the table doesn't grow with the batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self.own: dict[int, list[str]] = defaultdict(list)
+    def __init__(self, spark: SparkSession, path: str, by: str | None = None):
+        self.spark, self.path, self.by = spark, path, by
+        self.own: set[int] = set()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        self.own[batch_id].append(write_batch(df, self.path, batch_id))
-        for old in [b for b in self.own if b < batch_id - 1]:
-            for folder in self.own.pop(old):
-                files, there = _file_system(self.spark, folder)
-                files.delete(there, True)
+        self.own.add(_number(write_batch(df, self.path, batch_id, [self.by] if self.by else [])))
+        self.retire(batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table as batches earlier than ``before`` left it, or as it is now; None if it has no rows yet.
+
+        An earlier batch that left nothing means that the table was lost, which must not pass for an empty one."""
+        attempts = [a for a in _attempts(self.spark, self.path) if before is None or a[0] < before]
+        if before and not attempts:
+            raise RuntimeError(f"{self.path} has nothing from before batch {before}; restore it or start a new job")
+        return self._rows(list(self._newest(attempts).values()))
+
+    def stored(self) -> DataFrame | None:
+        """Every row in storage, those of replaced versions included."""
+        return self._rows([folder for _, _, folder in _attempts(self.spark, self.path)])
+
+    def retire(self, before: int | None = None) -> None:
+        """Remove what this object wrote and batches earlier than ``before`` have replaced.
+
+        Without ``before``, only current rows stay. Do that while the job is stopped."""
+        attempts = [a for a in _attempts(self.spark, self.path) if before is None or a[0] < before]
+        used = {*self._newest(attempts).values(), *[folder for _, _, folder in attempts[-1:]]}
+        for _, attempt, folder in attempts:
+            if attempt in self.own:
+                days = set(self._days(folder).values())
+                for replaced in days - used if used & {folder, *days} else [folder]:
+                    files, there = _file_system(self.spark, replaced)
+                    files.delete(there, True)
+
+    def _rows(self, folders: list[str]) -> DataFrame | None:
+        rows = _read(self.spark, self.path, folders)
+        if rows is None:
+            return None
+        return rows.drop(BATCH).withColumns({self.by: F.col(self.by).cast("bigint")} if self.by else {})
+
+    def _days(self, folder: str) -> dict[str, str]:
+        """The folder of each day in an attempt; a table without days is a single one."""
+        if not self.by:
+            return {"": folder}
+        files, there = _file_system(self.spark, folder)
+        days = [status.getPath() for status in files.listStatus(there) if status.isDirectory()]
+        return {day.getName(): day.toString() for day in days}
+
+    def _newest(self, attempts: list[tuple[int, int, str]]) -> dict[str, str]:
+        """The newest folder of each day. Of several attempts at a batch, only the last counts."""
+        newest: dict[str, str] = {}
+        for folder in {batch_id: folder for batch_id, _, folder in attempts}.values():
+            newest |= self._days(folder)
+        return newest
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
     """Put ``rows`` into the table at ``path``, in place of those with the same ``key``, and return the table."""
     attempts = finished_attempts(spark, path)
-    stored = read_latest(spark, path)
+    table = Snapshots(spark, path)
+    stored = table.read()
     merged = rows if stored is None else rows.unionByName(stored.join(rows, key, "left_anti"))
-    write_batch(merged, path, max(attempts, default=-1) + 1)
-    return read_latest(spark, path)
+    table.write(merged, max(attempts, default=-1) + 1)
+    return table.read()

@@ -119,9 +119,51 @@ def test_snapshots_stay_level_and_are_not_lost_silently(spark):
         table.write(spark.range(batch_id + 1), batch_id)
         table.write(spark.range(batch_id + 1), batch_id)
     assert sorted(store.finished_attempts(spark, path)) == [4, 5]
-    assert store.latest_snapshot(spark, path, 5).count() == 5 and store.read_latest(spark, path).count() == 6
+    assert table.read(5).count() == 5 and table.read().count() == 6
     with pytest.raises(RuntimeError):
-        store.latest_snapshot(spark, path + "-lost", 3)
+        store.Snapshots(spark, path + "-lost").read(3)
+
+
+def test_tables_by_day_keep_the_newest_version_of_each_day(spark):
+    path = tempfile.mkdtemp(prefix="epiwatch-days-")
+    table = store.Snapshots(spark, path, "epoch_day")
+    for batch_id, days in enumerate([[1, 2], [2], [], [2, 3], [3]]):
+        rows = spark.createDataFrame([(day, batch_id) for day in days], "epoch_day bigint, written int")
+        table.write(rows, batch_id)
+        table.write(rows, batch_id)
+    current = [(1, 0), (2, 3), (3, 4)]
+    assert rows_of(table.read(), "epoch_day", "written") == current
+    assert rows_of(table.read(4), "epoch_day", "written") == [(1, 0), (2, 3), (3, 3)]
+    for _ in range(2):
+        table.retire()
+        assert rows_of(table.stored(), "epoch_day", "written") == current
+
+
+def test_compaction_leaves_one_row_per_key_and_jobs_resume(spark):
+    from epiwatch.streaming.app import HealthSignalApp
+
+    sources = {topic: tempfile.mkdtemp(prefix="epiwatch-src-") for topic in tables.TOPIC_TABLES}
+    streams = {topic: topics.file_stream(spark, source, 1) for topic, source in sources.items()}
+    app = HealthSignalApp(spark, FOLDER, tempfile.mkdtemp(prefix="epiwatch-app-"), streams)
+    pieces = {topic: _split(spark, name, 3) for topic, name in tables.TOPIC_TABLES.items()}
+    for fed in (slice(2), slice(2, 3)):
+        for topic, source in sources.items():
+            for piece in pieces[topic][fed]:
+                spark.read.parquet(piece).write.mode("append").parquet(source)
+        app.run(("posts", "air_quality"))
+        app.compact()
+    stored = app.stored_rows()
+    want = {
+        "mention_totals": totals.symptom_totals(spark, FOLDER).select("location", "updated_ms", "mentions"),
+        "mention_history": totals.mention_history(spark, FOLDER).select("location", "epoch_day", "mentions"),
+        "post_rate": totals.post_rate(spark, FOLDER).select(F.lit(""), "epoch_second", "posts"),
+        "air_quality": air_quality.air_quality_table(spark, FOLDER).select("location", "updated_ms", "aqi"),
+    }
+    for name, rows in want.items():
+        found = stored.where(F.col("table_name") == name).select(F.coalesce("location", F.lit("")), "at", "amount")
+        model = rows.distinct() if name == "mention_history" else rows  # the prior history of this folder repeats rows
+        found = found.distinct() if name == "mention_history" else found
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, model.collect())), name
 
 
 def test_unfinished_attempts_do_not_count(spark):
