@@ -42,3 +42,18 @@ def merge_candidates(posts: DataFrame, readings: DataFrame) -> DataFrame:
         .where("_several")
         .select("location", "normalized", "merged", "posts", "readings")
     )
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """The totals table under merged keys: mentions add up and the latest write time stays."""
+    return totals.groupBy(merged_key(F.col("location")).alias("location")).agg(
+        F.sum("mentions").alias("mentions"), F.max("updated_ms").alias("updated_ms")
+    )
+
+
+def merge_air_quality(table: DataFrame) -> DataFrame:
+    """The air-quality table under merged keys: the row written last stays; of equals, that of the first old key."""
+    row = F.struct("aqi", "severity", "updated_ms")
+    newest_first = F.struct(F.col("updated_ms").isNull(), -F.col("updated_ms"), F.col("location"))
+    merged = table.groupBy(merged_key(F.col("location")).alias("_key")).agg(F.min_by(row, newest_first).alias("_row"))
+    return merged.select(F.col("_key").alias("location"), "_row.*")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from epiwatch.functions import lexicon as L
 from epiwatch.operators import filters, lexicon_review, location_keys
 from epiwatch.operators.decode import one_per_message
-from epiwatch.plans import common
+from epiwatch.plans import air_quality, common, totals
+from epiwatch.session import new_run_folder
+from epiwatch.streaming.store import Snapshots
 
 
 def lexicon_term_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +35,26 @@ def location_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
         for messages in (common.valid_posts(spark, folder), common.valid_readings(spark, folder))
     )
     return location_keys.merge_candidates(posts, readings)
+
+
+def merge_location_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Both state tables rewritten under merged location keys, side by side with the number of keys each one replaces."""
+    state = {
+        "mention-totals": (totals.symptom_totals(spark, folder), location_keys.merge_totals),
+        "air-quality": (air_quality.air_quality_table(spark, folder), location_keys.merge_air_quality),
+    }
+    old, new = [], []
+    for name, (rows, merge) in state.items():
+        table = Snapshots(spark, new_run_folder(spark, name))
+        table.write(rows, 0)
+        table.write(merge(table.read()), 1)
+        old.append(table.read(1).select("location"))
+        new.append(table.read())
+    key = location_keys.merged_key(F.col("location")).alias("location")
+    replaced = old[0].union(old[1]).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("old_keys"))
+    mentions, air = (table.withColumnRenamed("updated_ms", ms) for table, ms in zip(new, ("mentions_ms", "aqi_ms")))
+    return (
+        replaced.join(mentions, "location", "left")
+        .join(air, "location", "left")
+        .select("location", "old_keys", "mentions", "mentions_ms", "aqi", "severity", "aqi_ms")
+    )

@@ -193,3 +193,25 @@ def test_kafka_options_and_envelope(spark):
         "part": 3,
         "seq": 7,
     }
+
+
+def test_backfill_counts_once_and_later_posts_use_the_longer_lexicon(spark):
+    first, second = _split(spark, tables.POSTS, 2)
+    source = tempfile.mkdtemp(prefix="epiwatch-src-")
+    lexicon, seed, history = (read(spark, FOLDER) for read in (common.lexicon, common.seed_totals, common.day_history))
+
+    def job(root, *topic):
+        return jobs.PostsJob(spark, JobFolders(root), lexicon, seed, history, ("totals",), topic)
+
+    corrected = job(tempfile.mkdtemp(prefix="epiwatch-job-"), "diseases")
+    spark.read.parquet(first).write.mode("append").parquet(source)
+    _run(spark, source, job(corrected.folders.root), corrected.folders)
+    for _ in range(2):
+        corrected.backfill("diseases", spark.read.parquet(first))
+    spark.read.parquet(second).write.mode("append").parquet(source)
+    _run(spark, source, corrected, corrected.folders)
+    corrected.backfill("diseases", spark.read.parquet(first))
+    anew = job(tempfile.mkdtemp(prefix="epiwatch-job-"), "diseases")
+    _run(spark, source, anew, anew.folders)
+    cols = ("location", "mentions", "updated_ms")
+    assert rows_of(corrected.read_totals(), *cols) == rows_of(anew.read_totals(), *cols)

@@ -14,6 +14,7 @@ from conftest import data_folder, envelope, lexicon_table, post, write_folder
 
 from epiwatch.operators.air_quality import alerts, change_log
 from epiwatch.plans import air_quality, analytics, common, decoding, delivery, mentions, review, totals
+from epiwatch.streaming import app
 
 FOLDER = data_folder("odd")
 MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
@@ -348,3 +349,38 @@ def test_episodes_written_twice_stay_the_same(spark, tmp_path):
     first = analytics.outbreak_episodes(spark, FOLDER, table=str(tmp_path / "episodes")).collect()
     again = analytics.outbreak_episodes(spark, FOLDER, table=str(tmp_path / "episodes")).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_merged_location_keys(spark):
+    def merged(key):
+        return unicodedata.normalize("NFC", regex.sub(r"^\s+|\s+\Z", "", key.replace("’", "")))
+
+    old_totals = totals.symptom_totals(spark, FOLDER).collect()
+    old_air = air_quality.air_quality_table(spark, FOLDER).collect()
+    keys, want = defaultdict(set), defaultdict(lambda: [None] * 5)
+    for row in old_totals:
+        keys[merged(row["location"])].add(row["location"])
+        entry = want[merged(row["location"])]
+        entry[:2] = (entry[0] or 0) + row["mentions"], max(filter(None, (entry[1], row["updated_ms"])), default=None)
+    for row in sorted(old_air, key=lambda r: (-(r["updated_ms"] or 0), r["location"])):
+        keys[merged(row["location"])].add(row["location"])
+        entry = want[merged(row["location"])]
+        if entry[4] is None:
+            entry[2:] = row["aqi"], row["severity"], row["updated_ms"]
+    found = {row[0]: tuple(row)[1:] for row in review.merge_location_keys(spark, FOLDER).collect()}
+    assert found == {key: (len(keys[key]), *entry) for key, entry in want.items()}
+
+
+def test_lexicon_backfill_equals_counting_anew(spark):
+    added_terms = {row["term"] for row in LEXICON if row["topic"] == "diseases"}
+    added = [p for p in LOCATED if not p["terms"] and any(term in p["low"] for term in added_terms)]
+    sums, last = Counter({key: row["mentions"] or 0 for key, row in SEED.items()}), {}
+    for p in KEPT + added:
+        sums[p["key"]] += p["counter"]
+        last[p["key"]] = max(last.get(p["key"], 0), start(5000)(p) + 5000)
+    extra = {key: tuple(values) for key, *values in grouped(added, place)}
+    found = {row[0]: tuple(row)[1:] for row in app.lexicon_backfill(spark, FOLDER).collect()}
+    assert added and found == {
+        key: (*extra.get(key, (0, 0)), total, last[key] if key in last else SEED[key]["updated_ms"])
+        for key, total in sums.items()
+    }
