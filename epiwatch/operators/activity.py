@@ -67,18 +67,22 @@ def spikes(kept: DataFrame, min_posts: int = 10, factor: float = 3.0, lookback:
     )
 
 
-def trends(kept: DataFrame, first_minute_ms: int, last_minute_ms: int, min_active: int = 30) -> DataFrame:
+def posts_per_minute(kept: DataFrame) -> DataFrame:
+    """``location, _m`` (start of the minute in epoch ms) and the number of posts ``_c``."""
+    return kept.groupBy("location", bucket_start_ms(F.col("arrival_ts"), 60).alias("_m")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+
+
+def trends(counts: DataFrame, first_minute_ms: int, last_minute_ms: int, min_active: int = 30) -> DataFrame:
     """Least-squares line of posts per minute for each location active in ``min_active`` minutes.
 
-    Minutes without posts count as zeros over the whole span, so the sums over
-    the span have closed forms and only active minutes need aggregating.
+    ``counts`` comes from :func:`posts_per_minute`. Minutes without posts count as zeros over the whole span, so the
+    sums over the span have closed forms and only active minutes need aggregating.
     """
     n = (last_minute_ms - first_minute_ms) // 60_000 + 1
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    counts = kept.groupBy("location", bucket_start_ms(F.col("arrival_ts"), 60).alias("_m")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
     x = (F.col("_m") - F.lit(first_minute_ms)) / F.lit(60_000)
     per_loc = counts.groupBy("location").agg(
         F.count(F.lit(1)).alias("active_minutes"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epiwatch.functions import lexicon as L
 from epiwatch.functions.locations import normalize_location
-from epiwatch.functions.timebuckets import bucket_start_ms
 from epiwatch.operators import activity, episodes, filters
 from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common, decoding
@@ -49,16 +48,12 @@ def outbreak_episodes(spark: SparkSession, folder: str, gap_minutes: int = 5, ta
 
 
 def mention_trend_by_location(spark: SparkSession, folder: str, min_active: int = 30) -> DataFrame:
-    kept = common.kept_posts(spark, folder)
-    span = kept.agg(
-        F.min(bucket_start_ms(F.col("arrival_ts"), 60)).alias("first"),
-        F.max(bucket_start_ms(F.col("arrival_ts"), 60)).alias("last"),
-    ).first()
-    if span is None or span["first"] is None:
-        return kept.sparkSession.createDataFrame(
-            [], "location string, active_minutes bigint, slope double, intercept double"
-        )
-    return activity.trends(kept, span["first"], span["last"], min_active)
+    """Linear trend of symptom posts per minute. The counts are stored, as both their time span and the trends need them."""
+    counts_folder = new_run_folder(spark, "posts-per-minute")
+    activity.posts_per_minute(common.kept_posts(spark, folder)).write.parquet(counts_folder)
+    counts = spark.read.parquet(counts_folder)
+    span = counts.agg(F.min("_m").alias("first"), F.max("_m").alias("last")).first()
+    return activity.trends(counts, span["first"] or 0, span["last"] or 0, min_active)
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:

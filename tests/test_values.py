@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter, defaultdict
-from statistics import fmean
+from statistics import fmean, linear_regression
 
 import brute
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ import regex
 from conftest import data_folder, envelope, lexicon_table, post, write_folder
 
 from epiwatch.operators.air_quality import alerts, change_log
-from epiwatch.plans import air_quality, analytics, common, decoding, delivery, mentions, review, totals
+from epiwatch.plans import air_quality, analytics, common, decoding, delivery, mentions, review, serving, totals
 from epiwatch.streaming import app
 
 FOLDER = data_folder("odd")
@@ -384,3 +384,49 @@ def test_lexicon_backfill_equals_counting_anew(spark):
         key: (*extra.get(key, (0, 0)), total, last[key] if key in last else SEED[key]["updated_ms"])
         for key, total in sums.items()
     }
+
+
+def test_trends_are_least_squares_lines(spark):
+    minutes = [start(MINUTE)(p) for p in KEPT]
+    span = range(min(minutes), max(minutes) + 1, MINUTE)
+    counts = defaultdict(Counter)
+    for p in KEPT:
+        counts[p["key"]][start(MINUTE)(p)] += 1
+    found = {row[0]: tuple(row)[1:] for row in analytics.mention_trend_by_location(spark, FOLDER, min_active=5).collect()}
+    assert found.keys() == {key for key, active in counts.items() if len(active) >= 5}
+    for key, (active, slope, intercept) in found.items():
+        line = linear_regression(range(len(span)), [counts[key][m] for m in span])
+        assert active == len(counts[key]) and (slope, intercept) == pytest.approx(tuple(line), abs=1e-9)
+
+
+def test_hourly_mentions_beside_air_quality(spark):
+    posts, air = defaultdict(list), defaultdict(list)
+    for p in KEPT:
+        posts[start(HOUR)(p), p["key"]].append(p["counter"])
+    for r in READINGS:
+        air[start(HOUR)(r), r["key"]].append(r["aqi"])
+    rows = air_quality.mentions_and_aqi_hourly(spark, FOLDER).collect()
+    assert len(rows) == len(posts.keys() | air.keys())
+    for row in rows:
+        key = ms(row["hour_start"]), row["location"]
+        real = [aqi for aqi in air[key] if aqi is not None]
+        assert (row["posts"], row["mentions"], row["readings"]) == (len(posts[key]), sum(posts[key]), len(air[key]))
+        assert row["avg_aqi"] == (pytest.approx(fmean(real)) if real else None)
+
+
+def test_searches_match_patterns(spark):
+    def matches(pattern, location):
+        needle, location = pattern.lower(), location.lower()
+        lead = needle.startswith("%")
+        needle = needle[lead:]
+        trail = needle.endswith("%")
+        needle = needle[: len(needle) - trail]
+        if lead and trail:
+            return needle in location
+        return location.endswith(needle) if lead else location.startswith(needle) if trail else location == needle
+
+    stored = [row["location"] for row in totals.symptom_totals(spark, FOLDER).collect()]
+    patterns = {row["pattern_id"]: row["pattern"] for row in table("search_patterns")}
+    found = serving.search_mention_totals(spark, FOLDER)
+    want = [(i, location) for i, pattern in patterns.items() for location in stored if matches(pattern, location)]
+    assert got(found, "pattern_id", "location") == sorted(want)
