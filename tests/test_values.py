@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter, defaultdict
-from statistics import fmean, linear_regression
+from statistics import correlation, fmean, linear_regression
 
 import brute
 import pyarrow.parquet as pq
@@ -430,3 +430,76 @@ def test_searches_match_patterns(spark):
     found = serving.search_mention_totals(spark, FOLDER)
     want = [(i, location) for i, pattern in patterns.items() for location in stored if matches(pattern, location)]
     assert got(found, "pattern_id", "location") == sorted(want)
+
+
+def test_rejections_and_partitions(spark):
+    refused, parts = defaultdict(set), {}
+    for topic, name, decode in (
+        ("posts", "post_messages", brute.decode_post),
+        ("readings", "reading_messages", brute.decode_reading),
+    ):
+        rows, valid = defaultdict(list), defaultdict(set)
+        for row in table(name):
+            _, reason = decode(row["value"])
+            rows[row["part"]].append((row["seq"], ms(row["arrival_ts"])))
+            if reason:
+                hour = ms(row["arrival_ts"]) // HOUR * HOUR
+                refused[topic, reason, hour].add((row["part"], row["seq"]))
+            else:
+                valid[row["part"]].add(row["seq"])
+        for part, found in rows.items():
+            seqs, times = zip(*found)
+            parts[topic, part] = (
+                len(found), len(set(seqs)), min(seqs), max(seqs), min(times), max(times), len(valid[part])
+            )
+    summary = decoding.rejection_summary(spark, FOLDER)
+    assert got(summary, "topic", "reason", "hour_start", "messages") == sorted((*k, len(v)) for k, v in refused.items())
+    columns = ("row_count", "messages", "min_seq", "max_seq", "first_arrival", "last_arrival", "valid")
+    profile = delivery.partition_profile(spark, FOLDER)
+    assert got(profile, "topic", "part", *columns) == sorted((*key, *values) for key, values in parts.items())
+
+
+def test_air_quality_summaries(spark):
+    latest = {key: (row["aqi"], row["severity"]) for key, row in SEED_AIR.items()}
+    latest |= {r["key"]: (stored_aqi(r), r["severity"] or "") for r in READINGS}
+    labels = defaultdict(list)
+    for aqi, severity in latest.values():
+        labels[severity].append(aqi)
+    for row in air_quality.air_quality_by_severity(spark, FOLDER).collect():
+        values = labels.pop(row["severity"])
+        real = [v for v in values if v not in (None, -99)]
+        assert (row["locations"], row["with_aqi"], row["max_aqi"]) == (len(values), len(real), max(real, default=None))
+        assert row["avg_aqi"] == (pytest.approx(fmean(real)) if real else None)
+    assert not labels
+
+    sums = Counter({key: row["mentions"] or 0 for key, row in SEED.items()})
+    for p in KEPT:
+        sums[p["key"]] += p["counter"]
+    joined = air_quality.mentions_with_air_quality(spark, FOLDER).collect()
+    assert {row["location"]: tuple(row)[1:] for row in joined} == {
+        key: (sums.get(key), *latest.get(key, (None, None))) for key in sums.keys() | latest.keys()
+    }
+
+
+def test_correlation_of_hours(spark):
+    hours = defaultdict(list)
+    for row in air_quality.mentions_and_aqi_hourly(spark, FOLDER).collect():
+        if row["avg_aqi"] is not None:
+            hours[row["location"]].append((row["posts"], row["avg_aqi"]))
+    found = {row["location"]: row for row in air_quality.aqi_mention_correlation(spark, FOLDER).collect()}
+    assert found.keys() == {key for key, pairs in hours.items() if len(pairs) >= 3}
+    for key, row in found.items():
+        posts, air = zip(*hours[key])
+        varied = len(set(posts)) > 1 and len(set(air)) > 1
+        assert row["hours"] == len(posts)
+        assert row["correlation"] == (pytest.approx(correlation(posts, air), abs=1e-9) if varied else None)
+
+
+def test_daily_highest_totals(spark):
+    versions = defaultdict(list)
+    for row in totals.mention_history(spark, FOLDER).collect():
+        versions[row["epoch_day"], row["location"]].append(row["mentions"])
+    found = totals.daily_max_totals(spark, FOLDER)
+    assert got(found, "epoch_day", "location", "mentions", "versions") == sorted(
+        (*key, max(values), len(values)) for key, values in versions.items()
+    )
