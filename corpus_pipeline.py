@@ -45,7 +45,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The token ids of each piece of each document, and where it lies in the training sequences."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +53,7 @@ def word_ids(texts: list[str], path: str) -> list[bytes]:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Every document's ids followed by ``end_id``, cut into pieces of at most ``capacity``.
 
-    Null and empty texts give one piece that holds ``end_id`` alone. Repeated rows give repeated pieces."""
+    ``ids`` has a piece's tokens as little-endian unsigned 32-bit integers, from token ``start`` of the document. Null and empty texts give one piece that holds ``end_id`` alone. Repeated rows give repeated pieces."""
     end, width = array("I", [end_id]).tobytes(), 4 * capacity
 
     def work(ids, texts):
@@ -64,13 +63,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
                 data += end
                 for piece, start in enumerate(range(0, len(data), width)):
                     part = data[start : start + width]
-                    for column, value in zip(out, (doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part))):
+                    for column, value in zip(out, (doc_id, piece, start // 4, len(part) // 4, part)):
                         column.append(value)
         return out
 
-    return map_batches(
-        texts_of(docs), work, {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
-    )
+    return map_batches(texts_of(docs), work, {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"})
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,28 +119,37 @@ def tightest_pair(left: np.ndarray, room: int) -> list[int]:
     return [int(sizes[best]), int(sizes[partner[best]])] if sums[best] else []
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = 4096, shard_documents: int = 32_768) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces, packing each random shard of about ``shard_documents`` on its own.
+def pack(pieces: DataFrame, shards: int, capacity: int = 4096) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces, packing each of ``shards`` random parts on its own.
 
-    A shard leaves at most one sequence mostly empty, among thousands, and bounds a task's memory at any input size."""
-    shards = max(1, -(-n_documents // shard_documents))
+    A sequence is the ``ids`` of its pieces in order of ``offset``."""
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
-        bins, offsets = best_two_fit(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=group["shard"] * 2**40 + bins, offset=offsets).drop(columns="shard")
+    def fill(group: pa.Table) -> pa.Table:
+        order = np.lexsort((group["piece"].to_numpy(), group["doc_id"].to_numpy()))
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = best_two_fit(group["length"].to_numpy()[order], capacity)
+        sequences = group["shard"].to_numpy() * 2**40 + places[0]
+        return group.drop_columns("shard").append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(places[1]))
 
-    keyed = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return keyed.groupBy("shard").applyInPandas(fill, schema)
+    keyed = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)))
+    schema = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+    return keyed.groupBy("shard").applyInArrow(fill, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise and pack every document. An empty table gives an empty result."""
-    return pack(token_pieces(docs, tokenizer_path, capacity, end_id), docs.count(), capacity)
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, shard_documents: int = 32_768, shard_bytes: int = 2**26
+) -> DataFrame:
+    """Tokenise every document and pack the token ids into sequences. An empty table gives an empty result.
+
+    A shard has about ``shard_documents`` documents or ``shard_bytes`` of text, whichever is less. It leaves at most one
+    sequence mostly empty, among thousands, and bounds a task's memory at any input size."""
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(1, -(-rows // shard_documents), -(-size // shard_bytes))
+    return pack(token_pieces(docs, tokenizer_path, capacity, end_id), shards, capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences of 4096 tokens from all documents of ``folder``."""
+    """Places and checksums of the pieces in training sequences of 4096 tokens, from all documents of ``folder``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), path)
+    packed = pack_documents(read_table(spark, folder, "documents"), path)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -19,4 +19,6 @@ def test_stages(spark):
         assert name in ("toxicity", "near duplicates") or left == ids
         ids = left
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
-    assert {r.doc_id for r in packed.collect()} == ids
+    rows = packed.collect()
+    assert {r.doc_id for r in rows} == ids
+    assert all(len(r.ids) == 4 * r.length for r in rows)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 from array import array
 from collections import defaultdict
 from functools import lru_cache
@@ -42,7 +41,7 @@ def test_packing(docs):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         for piece, start in enumerate(range(0, len(ids), 512)):
             part, r = ids[start : start + 512], pieces[doc_id].pop(piece)
-            assert (r.start, r.length, r.ids_crc32) == (start, len(part), zlib.crc32(array("I", part).tobytes()))
+            assert (r.start, r.length, array("I", r.ids).tolist()) == (start, len(part), part)
         assert not pieces[doc_id]
     for parts in sequences.values():
         ends = np.cumsum([0, *(length for _, length in sorted(parts))])
