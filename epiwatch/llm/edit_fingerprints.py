@@ -1,12 +1,14 @@
 """Fingerprints of whole texts whose agreement follows edit distance.
 
-Each text is read by a random walk that all texts share: at every step the walk writes the character where it stands, and
-the character and the step decide whether it moves on. After an insertion or deletion two walks soon fall into step
-again, so few edits change few symbols. A fingerprint keeps every 32nd symbol as one hexadecimal digit."""
+Each text is read by one random walk that all texts share: at every step the walk writes the character where it stands, and
+the character and the step decide whether it moves on. After an insertion or deletion two walks fall into step again and
+stay so, which means that an edit is paid for once. A fingerprint keeps evenly spaced symbols as hexadecimal digits, every
+one of a short text and every 32nd of a long one. Its first digit tells the spacing, as a power of two."""
 
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,22 +17,34 @@ from pyspark.sql import functions as F
 
 from epiwatch.llm.common import map_batches, mixed, read_table, stored, texts_of
 
-#: Characters read by one walk, its steps (a walk takes two per character, give or take 45), and steps per kept symbol.
-BLOCK, STEPS, KEPT = 1024, 2432, 32
-DIGITS = np.frombuffer(b"-0123456789abcdef", np.uint8)
-TURNS = (mixed(np.arange(1, STEPS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+#: Characters are of so many kinds, which move on at different steps; the steps at which they do so repeat after ``CYCLE``.
+KINDS, CYCLE = 64, 2**16
+#: The widest spacing of symbols, as a power of two. Shorter texts are read over and over, with a mark at each end.
+WIDEST, SHORT = 5, 16
+DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 #: Characters walked over at once.
-GROUP = 3_000_000
+GROUP = 12_000_000
+
+
+@lru_cache(maxsize=1)
+def waits() -> np.ndarray:
+    """How many steps a walk stays on a character, by the character's kind and the step of its arrival."""
+    turns = mixed(mixed(np.arange(1, KINDS * CYCLE + 1, dtype=np.uint64))).reshape(KINDS, CYCLE) >> np.uint64(63)
+    turns[:, -1] = 1
+    steps = np.arange(CYCLE)
+    leaving = np.minimum.accumulate(np.where(turns > 0, steps, CYCLE)[:, ::-1], axis=1)[:, ::-1]
+    return (leaving - steps + 1).astype(np.uint8).ravel()
 
 
 def fingerprints(texts: list[str]) -> list[str]:
-    """The fingerprint of each text; a part without symbols is marked ``-``. Empty texts have empty fingerprints."""
+    """The fingerprint of each text. Empty texts have empty fingerprints."""
+    texts = [t if len(t) >= SHORT or not t else (t + "\0") * (SHORT // len(t) + 1) for t in texts]
     made: list[str] = []
     at = 0
     while at < len(texts):
         size, first = 0, at
         while at < len(texts) and (size < GROUP or at == first):
-            size += len(texts[at]) + 200
+            size += len(texts[at])
             at += 1
         made += walked(texts[first:at])
     return made
@@ -38,49 +52,47 @@ def fingerprints(texts: list[str]) -> list[str]:
 
 def walked(texts: list[str]) -> list[str]:
     sizes = np.array([len(t) for t in texts], np.int64)
-    blocks = -(-sizes // BLOCK)
-    owner = np.repeat(np.arange(len(texts)), blocks)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    length = np.minimum(BLOCK, sizes[owner] - BLOCK * number)
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    order = np.argsort(-length, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    letters = np.zeros((len(order), BLOCK + 1), np.uint32)  # 0 after the end: there a walk stands still
-    starts = np.cumsum(length) - length
-    for row, start, size in zip(rank.tolist(), starts.tolist(), length.tolist()):
-        letters[row, :size] = codes[start : start + size] + 1
-    letters *= np.uint32(0x9E3779B1)
-    letters[letters > 0] |= np.uint32(1)
-    place, ends = np.arange(len(order)) * (BLOCK + 1), np.arange(len(order)) * (BLOCK + 1) + length[order]
-    flat, out, active = letters.ravel(), np.zeros((len(order), STEPS // KEPT), np.uint8), len(order)
-    for step in range(STEPS):
-        if step % KEPT == 0:
-            moving = np.flatnonzero(place[:active] < ends[:active])
-            active = int(moving[-1]) + 1 if len(moving) else 0
-            if not active:
-                break
-        seen = flat[place[:active]]
-        turned = seen * TURNS[step]
-        if step % KEPT == 0:
-            out[:active, step // KEPT] = np.where(seen > 0, 1 + ((turned >> np.uint32(20)) & np.uint32(15)), 0)
-        place[:active] += turned >> np.uint32(31)
-    digits = DIGITS[out[rank]].tobytes().decode()
-    width = STEPS // KEPT
-    ends = np.cumsum(blocks).tolist()
-    return [digits[width * (b - n) : width * b].rstrip("-") for b, n in zip(ends, blocks.tolist())]
+    kinds = ((codes * np.uint32(0x9E3779B1)) >> np.uint32(26)).astype(np.uint8)
+    starts, order, stay = np.cumsum(sizes) - sizes, np.argsort(-sizes, kind="stable"), waits()
+    arrivals, steps, places = np.empty(len(codes), np.int64), np.zeros(len(texts), np.int64), starts[order]
+    lengths, active = sizes[order].tolist(), len(texts)
+    for at in range(lengths[0]):
+        while lengths[active - 1] <= at:
+            active -= 1
+        here, now = places[:active], steps[:active]
+        arrivals[here] = now
+        now += stay[kinds[here] * np.int64(CYCLE) + (now & (CYCLE - 1))]
+        here += 1
+    ends = np.empty(len(texts), np.int64)
+    ends[order] = steps
+    powers = [min(WIDEST, max(0, n.bit_length() - 7)) for n in sizes.tolist()]
+    kept = [np.arange(0, end, 2**power) for end, power in zip(ends.tolist(), powers)]
+    seen = [
+        start + np.searchsorted(arrivals[start : start + size], k, side="right") - 1
+        for start, size, k in zip(starts.tolist(), sizes.tolist(), kept)
+    ]
+    marks = codes[np.concatenate(seen)].astype(np.uint64) << np.uint64(40)
+    digits = DIGITS[mixed(mixed(marks + np.concatenate(kept).astype(np.uint64) + np.uint64(1))) >> np.uint64(60)].tobytes().decode()
+    cuts = np.cumsum([0, *map(len, kept)]).tolist()
+    return [f"{power}{digits[a:b]}" if b > a else "" for power, a, b in zip(powers, cuts, cuts[1:])]
+
+
+def symbols(fingerprint: str, power: int) -> np.ndarray:
+    """The symbols that are ``2**power`` steps apart, or all if these are further apart."""
+    return np.frombuffer(fingerprint.encode(), np.uint8)[1 :: 2 ** max(0, power - int(fingerprint[0]))]
 
 
 def likeness(a: str, b: str) -> float:
     """Share of equal symbols beyond chance, from 0 to 1; symbols that only the longer one has are unequal."""
     if a == b:
         return 1.0
-    x, y = np.frombuffer(a.encode(), np.uint8), np.frombuffer(b.encode(), np.uint8)
+    if not a or not b:
+        return 0.0
+    power = int(max(a[0], b[0]))
+    x, y = symbols(a, power), symbols(b, power)
     n = min(len(x), len(y))
-    shown = (x[:n] != DIGITS[0]) | (y[:n] != DIGITS[0])
-    equal = int((shown & (x[:n] == y[:n])).sum())
-    total = int(shown.sum()) + max(len(x), len(y)) - n
-    return max(0.0, (equal / total - 1 / 16) * 16 / 15) if total else 0.0
+    return max(0.0, (int((x[:n] == y[:n]).sum()) / max(len(x), len(y)) - 1 / 16) * 16 / 15)
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
@@ -93,39 +105,56 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return map_batches(texts_of(docs), work, {"doc_id": "long", "n_chars": "long", "fingerprint": "string"})
 
 
-def band_keys(fingerprint: str, bands: int = 12, symbols: int = 8) -> list[int]:
-    """Hashes of symbols sampled at random places, for the two largest powers of two within the length."""
-    keys, shown = [], np.frombuffer(fingerprint.encode(), np.uint8)
-    power = len(shown).bit_length() - 1
-    for reach in {max(0, power), max(0, power - 1)} if len(shown) else ():
-        places = mixed(np.arange(bands * symbols, dtype=np.uint64) + np.uint64(1000 * reach)) % np.uint64(2**reach)
-        for band, sample in enumerate(shown[places.astype(np.int64)].reshape(bands, symbols).astype(np.uint64)):
-            packed = (sample << (np.uint64(8) * np.arange(symbols, dtype=np.uint64))[: len(sample)]).sum(dtype=np.uint64)
-            keys.append(int(mixed(np.array([packed ^ np.uint64(reach * 100 + band)]))[0].view(np.int64)))
+def band_keys(fingerprint: str, bands: int = 8, sampled: int = 8) -> list[int]:
+    """Hashes of symbols sampled at random places of each stretch of steps.
+
+    Stretches have the two largest powers of two within the length, so texts of similar length share one of them, and
+    an edit spoils the stretches near it only."""
+    if not fingerprint:
+        return []
+    keys, steps = [], (len(fingerprint) - 1) << int(fingerprint[0])
+    longest = steps.bit_length() - 1
+    for reach in (longest, longest - 1):
+        power = min(WIDEST, max(0, reach - 5))
+        shown, width = symbols(fingerprint, power), 2 ** (reach - power)
+        stretches = shown[: len(shown) // width * width].reshape(-1, width).astype(np.uint64)
+        places = mixed(np.arange(bands * sampled, dtype=np.uint64) + np.uint64(1000 * reach)) % np.uint64(width)
+        samples = stretches[:, places.astype(np.int64)].reshape(-1, bands, sampled)
+        packed = (samples << (np.uint64(8) * np.arange(sampled, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
+        number = np.arange(packed.size, dtype=np.uint64).reshape(packed.shape) + np.uint64(100 * reach)
+        keys += mixed(packed ^ mixed(number)).view(np.int64).ravel().tolist()
     return keys
 
 
+def compared(pairs: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """``doc_id, copy_of, likeness`` of the pairs ``doc_id, other`` whose fingerprints are at least so alike."""
+
+    def compare(ids, others, own, their):
+        return ids, others, [likeness(a, b) for a, b in zip(own, their)]
+
+    theirs = prints.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("their"))
+    both = pairs.distinct().join(prints, "doc_id").join(theirs, "other").select("doc_id", "other", "fingerprint", "their")
+    return map_batches(both, compare, {"doc_id": "long", "copy_of": "long", "likeness": "double"}).where(F.col("likeness") >= least)
+
+
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, copy_of, likeness``: documents whose fingerprint is like that of an earlier one.
 
-    Bands of sampled symbols propose the smallest ``doc_id`` that shares a band, and whole fingerprints decide. Each
-    document is compared with at most one other per band, so large groups of copies stay cheap."""
-    prints = stored(prints.where("doc_id is not null").select("doc_id", "fingerprint"), "fingerprints")
+    Bands of sampled symbols propose pairs, and whole fingerprints decide. Of equal fingerprints only the first is
+    compared with others. Each document meets the first of its bands only."""
+    prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint"), "fingerprints")
+    same = prints.join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("doc_id > copy_of")
 
     def keys(ids, found):
         return ids, [band_keys(f) for f in found]
 
-    def compare(ids, others, own, their):
-        return ids, others, [likeness(a, b) for a, b in zip(own, their)]
-
-    banded = map_batches(prints, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    pairs = banded.join(hubs, "band").where("doc_id > hub").select("doc_id", "hub").distinct()
-    theirs = prints.select(F.col("doc_id").alias("hub"), F.col("fingerprint").alias("their"))
-    both = pairs.join(prints, "doc_id").join(theirs, "hub").select("doc_id", "hub", "fingerprint", "their")
-    columns = {"doc_id": "long", "copy_of": "long", "likeness": "double"}
-    near = map_batches(both, compare, columns).where(F.col("likeness") >= least)
-    return near.groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m")).select("doc_id", "m.*")
+    banded = map_batches(firsts, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("other < last")
+    shared = stored(banded.join(hubs.drop("last"), "band"), "bands")
+    near = stored(compared(shared.where("doc_id > other").select("doc_id", "other"), firsts, least), "near-first")
+    found = same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")).union(near)
+    return found.groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m")).select("doc_id", "m.*")
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:

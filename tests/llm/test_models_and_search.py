@@ -30,6 +30,17 @@ def test_fingerprints_follow_edits():
     assert fingerprints(["", "x", ""])[::2] == ["", ""] and likeness("", "") == 1 and likeness("", a) == 0
 
 
+def test_an_insertion_is_paid_for_once():
+    text = invented(random.Random(12), "abcdefgh é", 30_000)
+    a, b = fingerprints([text, "One more sentence. " + text])
+    assert likeness(a, b) > 0.8
+
+
+def test_short_texts_differ():
+    made = fingerprints(["x", "xx", "xy", "a cat", "a dog", "all is well", "a long way"])
+    assert all(likeness(a, b) < 0.8 for i, a in enumerate(made) for b in made[:i])
+
+
 def test_edited_fingerprints_and_copies(spark):
     rng = random.Random(8)
     texts = {3 * i: invented(rng, "abcdef漢😀", rng.randint(0, 300)) for i in range(80)} | {5: None, 7: "", 400: "z"}
