@@ -105,24 +105,23 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return map_batches(texts_of(docs), work, {"doc_id": "long", "n_chars": "long", "fingerprint": "string"})
 
 
-def band_keys(fingerprint: str, bands: int = 8, sampled: int = 8) -> list[int]:
-    """Hashes of symbols sampled at random places of each stretch of steps.
+def band_keys(fingerprint: str, bands: int = 12, sampled: int = 8) -> list[int]:
+    """Hashes of symbols sampled at random places, for the three largest reaches within the length.
 
-    Stretches have the two largest powers of two within the length, so texts of similar length share one of them, and
-    an edit spoils the stretches near it only."""
+    Reaches grow by a fifth, so texts that are nearly as long share one. Each covers most of the text, so texts that have
+    only a part in common rarely share a hash."""
     if not fingerprint:
         return []
     keys, steps = [], (len(fingerprint) - 1) << int(fingerprint[0])
-    longest = steps.bit_length() - 1
-    for reach in (longest, longest - 1):
-        power = min(WIDEST, max(0, reach - 5))
-        shown, width = symbols(fingerprint, power), 2 ** (reach - power)
-        stretches = shown[: len(shown) // width * width].reshape(-1, width).astype(np.uint64)
-        places = mixed(np.arange(bands * sampled, dtype=np.uint64) + np.uint64(1000 * reach)) % np.uint64(width)
-        samples = stretches[:, places.astype(np.int64)].reshape(-1, bands, sampled)
-        packed = (samples << (np.uint64(8) * np.arange(sampled, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
-        number = np.arange(packed.size, dtype=np.uint64).reshape(packed.shape) + np.uint64(100 * reach)
-        keys += mixed(packed ^ mixed(number)).view(np.int64).ravel().tolist()
+    largest = int(4 * np.log2(steps))
+    for reach in range(max(0, largest - 2), largest + 1):
+        power = min(WIDEST, max(0, reach // 4 - 5))
+        shown = symbols(fingerprint, power)
+        width = min(len(shown), max(1, int(2 ** (reach / 4 - power))))
+        places = mixed(mixed(np.arange(bands * sampled, dtype=np.uint64) + np.uint64(1000 * reach + 1))) % np.uint64(width)
+        samples = shown[places.astype(np.int64)].reshape(bands, sampled).astype(np.uint64)
+        packed = (samples << (np.uint64(8) * np.arange(sampled, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+        keys += mixed(packed ^ mixed(np.arange(bands, dtype=np.uint64) + np.uint64(100 * reach + 1))).view(np.int64).tolist()
     return keys
 
 
@@ -141,7 +140,8 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, copy_of, likeness``: documents whose fingerprint is like that of an earlier one.
 
     Bands of sampled symbols propose pairs, and whole fingerprints decide. Of equal fingerprints only the first is
-    compared with others. Each document meets the first of its bands only."""
+    compared with others. Each document meets the first of its bands, and if it is like none of these, all earlier ones
+    in its bands. So large groups of copies stay cheap, and gradually changing ones are found too."""
     prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint"), "fingerprints")
     same = prints.join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("doc_id > copy_of")
@@ -153,7 +153,10 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("other < last")
     shared = stored(banded.join(hubs.drop("last"), "band"), "bands")
     near = stored(compared(shared.where("doc_id > other").select("doc_id", "other"), firsts, least), "near-first")
-    found = same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")).union(near)
+    open_rows = shared.where("doc_id > other").join(near.select("doc_id"), "doc_id", "left_anti").select("doc_id", "band")
+    earlier = shared.where("doc_id > other").select(F.col("doc_id").alias("other"), "band")
+    rest = compared(open_rows.join(earlier, "band").where("doc_id > other").select("doc_id", "other"), firsts, least)
+    found = same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")).union(near).union(rest)
     return found.groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m")).select("doc_id", "m.*")
 
 
@@ -218,5 +221,6 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents of ``folder`` and of an edited version of each."""
-    return edited_fingerprints(read_table(spark, folder, "documents"))
+    """Fingerprints of all documents of ``folder`` and of an edited version of each, and the earlier document that each copies."""
+    made = stored(edited_fingerprints(read_table(spark, folder, "documents")), "edited-fingerprints")
+    return made.join(near_copies(made), "doc_id", "left")

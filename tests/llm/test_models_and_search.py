@@ -41,6 +41,20 @@ def test_short_texts_differ():
     assert all(likeness(a, b) < 0.8 for i, a in enumerate(made) for b in made[:i])
 
 
+def test_gradually_changing_copies(spark):
+    """Every version is like the one before, and the later ones are unlike the first."""
+    rng = random.Random(4)
+    versions = [invented(rng, "abcdefgh", 600)]
+    for i in range(12):
+        at = len(versions[-1]) - 250 * (i + 1)
+        versions.append(versions[-1][:at] + invented(rng, "abcdefgh", 60)[:250] + versions[-1][at + 250 :])
+    docs = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
+    prints = fingerprints(versions)
+    expected = {i for i in range(13) if any(likeness(prints[i], prints[j]) >= 0.8 for j in range(i))}
+    assert any(likeness(prints[0], prints[i]) < 0.8 for i in expected)
+    assert {r.doc_id for r in near_copies(document_fingerprints(docs)).collect()} == expected
+
+
 def test_edited_fingerprints_and_copies(spark):
     rng = random.Random(8)
     texts = {3 * i: invented(rng, "abcdef漢😀", rng.randint(0, 300)) for i in range(80)} | {5: None, 7: "", 400: "z"}
