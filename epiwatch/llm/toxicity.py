@@ -6,7 +6,6 @@ marks it counts apart from plain abuse."""
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import read_table, texts_of
+from epiwatch.llm.common import map_batches, read_table, texts_of
 from epiwatch.llm.language_id import held_out
 
 WORDS = re.compile(r"\w+")
@@ -23,8 +22,11 @@ QUOTES = re.compile("[\"“”„«»]")
 CONTEXT = 80
 #: A term ending so matches every word that starts with it.
 STEM = "*"
+STEM_LENGTHS = range(5, 9)
 #: Shorter terms have too many ordinary words one edit away.
 FUZZY_LENGTH = 5
+#: How many times as frequent a term must be in toxic texts as in others.
+RATIO = 15.0
 
 
 class LexiconAutomaton:
@@ -145,30 +147,50 @@ def quoted(text: str, start: int, end: int) -> bool:
     return len(QUOTES.findall(before)) % 2 == 1 and QUOTES.search(after) is not None
 
 
-def learn_lexicon(rows: list[tuple[int, str]], least_share: float = 0.01, ratio: float = 15.0, most: int = 400) -> list[str]:
-    """Words and stems that are ``ratio`` times as frequent in toxic documents as in others, the most telling first.
-
-    A term is left out if a chosen stem covers it, and a stem if it adds little to a chosen word."""
-    counts, totals = (Counter(), Counter()), [0, 0]
-    for label, text in rows:
-        words = set(WORDS.findall(text.lower()))
-        totals[label] += 1
-        counts[label].update(words | {w[:n] + STEM for w in words for n in range(5, min(9, len(w) + 1))})
-    least = max(4, least_share * totals[1])
-    rated = []
-    for term, toxic in counts[1].items():
-        if toxic >= least:
-            odds = (toxic / (totals[1] + 1)) / ((counts[0][term] + 2) / (totals[0] + 1))
-            if odds >= ratio:
-                rated.append((toxic * np.log(odds), not term.endswith(STEM), term))
-    chosen: list[str] = []
-    for _, _, term in sorted(rated, reverse=True):
-        word = term.rstrip(STEM)
-        covered = any(c.endswith(STEM) and word.startswith(c[:-1]) for c in chosen)
-        own = [counts[1][c] for c in chosen if term.endswith(STEM) and c.startswith(word)]
-        if not covered and counts[1][term] >= 1.5 * max(own, default=0):
-            chosen.append(term)
-    return chosen[:most]
+def term_counts(rows: DataFrame) -> DataFrame:
+    """``term, toxic, clean``: how many toxic and other texts hold each word and stem. ``rows`` has ``toxic, text``."""
+
+    def count(kinds, texts):
+        terms: dict[str, list[int]] = {}
+        for kind, text in zip(kinds, texts):
+            words = set(WORDS.findall(text.lower()))
+            for term in {w[:n] + STEM for w in words for n in STEM_LENGTHS if n <= len(w)} | words:
+                terms.setdefault(term, [0, 0])[kind] += 1
+        return list(terms), [c[1] for c in terms.values()], [c[0] for c in terms.values()]
+
+    counted = map_batches(rows.select("toxic", "text"), count, {"term": "string", "toxic": "long", "clean": "long"})
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def surprise(toxic: int, clean: int, share: float) -> float:
+    """Minus the logarithm of a bound on the chance that so many of a term's texts are toxic, if ``share`` of all are."""
+    own = toxic / (toxic + clean)
+    if own <= share:
+        return 0.0
+    return toxic * np.log(own / share) + (clean * np.log((1 - own) / (1 - share)) if clean else 0.0)
+
+
+def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-4) -> list[str]:
+    """Words and stems that are ``ratio`` times as frequent in toxic texts as in others, the most telling first.
+
+    A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. A term is left out
+    if a chosen stem covers it, and a stem if it adds little to a chosen word."""
+    share, rated = toxic_texts / (toxic_texts + clean_texts), []
+    for term, (toxic, clean) in counts.items():
+        odds = (toxic / toxic_texts) / ((clean + 0.5) / clean_texts)
+        if odds >= ratio and surprise(toxic, clean, share) >= -np.log(chance):
+            rated.append((toxic * np.log(odds), not term.endswith(STEM), term))
+    chosen: dict[str, int] = {}
+    most: dict[str, int] = {}  # by beginning: the largest count of a chosen term
+    for _, whole, term in sorted(rated, reverse=True):
+        word, toxic = term.rstrip(STEM), counts[term][0]
+        if any(word[:n] + STEM in chosen for n in STEM_LENGTHS) or not whole and toxic < 1.5 * most.get(word, 0):
+            continue
+        chosen[term] = toxic
+        for n in STEM_LENGTHS:
+            if n <= len(word):
+                most[word[:n]] = max(toxic, most.get(word[:n], 0))
+    return list(chosen)
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -183,9 +205,9 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> n
 
 
 def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, characters: int = 6000) -> ToxicityModel:
-    """Learn terms and weights from at most ``toxic_rows`` toxic and four times as many other labelled documents.
+    """Learn terms from all labelled documents, and their weights from a sample of them.
 
-    Up to ``characters`` of each are read, from a place that its id decides. Only rows that are not held out take part.
+    The sample has at most ``toxic_rows`` toxic and four times as many other documents. Up to ``characters`` of each are read, from a place that its id decides. Only rows that are not held out take part.
     Without both kinds of label there are no terms, and all scores are low."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -200,7 +222,12 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000,
     pairs = [(kinds[r.doc_id], r.text) for r in sorted(rows)]
     if len({kind for kind, _ in pairs}) < 2:
         return ToxicityModel([])
-    model = ToxicityModel(learn_lexicon(pairs))
+    single = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = texts_of(docs).where("text is not null").join(single, "doc_id")
+    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    telling = term_counts(labelled).where(F.col("toxic") * totals[0] >= RATIO * totals[1] * F.col("clean")).where("toxic > 1")
+    counts = {r.term: (r.toxic, r.clean) for r in telling.collect()}
+    model = ToxicityModel(learn_lexicon(counts, totals[1], totals[0]))
     model.weights = fit_weights(model.features([t for _, t in pairs]), np.array([k for k, _ in pairs], float))
     return model
 

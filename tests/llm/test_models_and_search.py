@@ -165,6 +165,16 @@ def test_lexicon_automaton():
         assert automaton.match(word) == (2 if exact else int(near)), word
 
 
+def test_rare_terms_are_learned(spark):
+    """The insults are made up for the test; one is common, and one is in few of the toxic texts."""
+    rng = random.Random(10)
+    rows = [(i, invented(rng, "abcdefghij", 20) + (" zoggle" if i % 4 == 0 else "")) for i in range(4000)]
+    rows += [(i, invented(rng, "klmnopqrst", 20) + " vrumpf") for i in range(4000, 4012)]
+    labels = [(i, int(i % 4 == 0 or i >= 4000)) for i, _ in rows]
+    docs, known = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    assert {"zoggle", "vrumpf"} <= set(trained_toxicity(docs, known).terms)
+
+
 def test_toxicity_of_held_out_texts(spark):
     """The insults are made up for the test."""
     rng = random.Random(9)
