@@ -173,8 +173,9 @@ def surprise(toxic: int, clean: int, share: float) -> float:
 def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-4) -> list[str]:
     """Words and stems that are ``ratio`` times as frequent in toxic texts as in others, the most telling first.
 
-    A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. A term is left out
-    if a chosen stem covers it, and a stem if it adds little to a chosen word."""
+    A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. Words that a chosen
+    stem covers stay, since only words are also found misspelled. A stem is left out if another covers it or if it adds
+    little to a chosen term."""
     share, rated = toxic_texts / (toxic_texts + clean_texts), []
     for term, (toxic, clean) in counts.items():
         odds = (toxic / toxic_texts) / ((clean + 0.5) / clean_texts)
@@ -184,7 +185,7 @@ def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_te
     most: dict[str, int] = {}  # by beginning: the largest count of a chosen term
     for _, whole, term in sorted(rated, reverse=True):
         word, toxic = term.rstrip(STEM), counts[term][0]
-        if any(word[:n] + STEM in chosen for n in STEM_LENGTHS) or not whole and toxic < 1.5 * most.get(word, 0):
+        if not whole and (any(word[:n] + STEM in chosen for n in STEM_LENGTHS) or toxic < 1.5 * most.get(word, 0)):
             continue
         chosen[term] = toxic
         for n in STEM_LENGTHS:

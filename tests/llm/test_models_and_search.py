@@ -14,7 +14,7 @@ from epiwatch.llm.edit_fingerprints import document_fingerprints, edited_fingerp
 from epiwatch.llm.language_id import ByteTagger, held_out, predicted_languages, trained_tagger
 from epiwatch.llm.license_scan import PHRASES, TEMPLATES, license_spans, scan_text
 from epiwatch.llm.metric_search import top_matches, whole_vectors
-from epiwatch.llm.toxicity import LexiconAutomaton, quoted, toxicity, trained_toxicity
+from epiwatch.llm.toxicity import LexiconAutomaton, learn_lexicon, quoted, toxicity, trained_toxicity
 
 
 def invented(rng: random.Random, letters: str, n: int) -> str:
@@ -175,6 +175,13 @@ def test_rare_terms_are_learned(spark):
     assert {"zoggle", "vrumpf"} <= set(trained_toxicity(docs, known).terms)
 
 
+def test_misspelled_words_on_a_stem():
+    """The insult is made up for the test; half of the texts have it with an ending only."""
+    counts = {"zoggle": (40, 0), "zoggles": (40, 0), "zoggl*": (80, 0), "zoggle*": (80, 0), "zoggles*": (40, 0)}
+    automaton = LexiconAutomaton(learn_lexicon(counts, 80, 400))
+    assert [automaton.match(w) for w in ("zoggle", "zogglers", "zogle", "z0ggle", "other")] == [2, 2, 1, 1, 0]
+
+
 def test_toxicity_of_held_out_texts(spark):
     """The insults are made up for the test."""
     rng = random.Random(9)
