@@ -35,6 +35,31 @@ TEMPLATES = {
         "granted provided that the above copyright notice and this permission notice appear in all copies"
     ),
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
+    "lgpl": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+        "public license as published by the free software foundation"
+    ),
+    "agpl": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+        "public license as published by the free software foundation"
+    ),
+    "mpl-2": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+        "distributed with this file you can obtain one at"
+    ),
+    "epl": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license "
+        "which is available at"
+    ),
+    "cc0": (
+        "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide"
+    ),
+    "boost": "distributed under the boost software license version 1 0 see accompanying file license 1 0 txt or copy at",
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+        "compile sell or distribute this software either in source code form or as a compiled binary for any purpose"
+    ),
 }
 #: Everything in ASCII but letters and digits separates words; A-Z become a-z.
 LETTERS = bytes(
@@ -149,6 +174,15 @@ class TemplateAutomaton:
         return [(number, c[0], c[1], min(1.0, c[3] / self.lengths[number])) for number, c in found]
 
 
+def best_covered(spans: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+    """Of spans that overlap, the one whose template is covered best; the longer one if two are covered alike."""
+    kept: list[tuple[int, int, int, float]] = []
+    for span in sorted(spans, key=lambda c: (-c[3], c[1] - c[2], c[0])):
+        if all(span[2] < other[1] or span[1] > other[2] for other in kept):
+            kept.append(span)
+    return kept
+
+
 @lru_cache(maxsize=1)
 def default_automaton() -> tuple[TemplateAutomaton, list[str]]:
     templates = [(phrase, True) for phrase in PHRASES] + [(template, False) for template in TEMPLATES.values()]
@@ -162,7 +196,7 @@ def scan_text(text: str | None) -> tuple:
     automaton, labels = default_automaton()
     words = license_words(text)
     phrases, matches = automaton.scan(words)
-    spans = [c for c in automaton.chains(matches) if c[3] >= COVERED]
+    spans = best_covered([c for c in automaton.chains(matches) if c[3] >= COVERED])
     starts = [start for _, start in phrases]
     base = {labels[number] for number, _ in phrases}
     return (

@@ -94,6 +94,14 @@ def test_licence_phrases_and_templates(spark):
     assert [(r.labels, r.spans) for r in rows] == [("bsd", "bsd:0-20"), ("", "")] and 0.6 < rows[0].score < 1
 
 
+@pytest.mark.parametrize("label", TEMPLATES)
+def test_each_notice_has_its_own_label(label):
+    words = TEMPLATES[label].split()
+    assert scan_text(f"Some code. {' '.join(words)} More code.")[5].split(",")[-1] == label
+    if len(words) > 20:
+        assert scan_text(" ".join(words[:3] + ["really"] + words[3:]))[5] == label
+
+
 def test_exact_search(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "PAGE", 8)
     rng = np.random.default_rng(1)
