@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -11,9 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import map_batches, read_table, texts_of
+from epiwatch.llm.common import map_batches, read_table, stored, texts_of
 
-WORD_MEMO = 900_000
+#: Column for the row number and then the shard of a piece.
+SHARD = "_shard"
+#: Words whose ids a worker remembers; beyond that it keeps those of the texts at hand.
+WORD_MEMO = 300_000
+#: A run of these after letters is split from them and encoded by itself.
+MARKS = "!%&*+,-./:;=?@#$~"
 
 
 @lru_cache(maxsize=2)
@@ -24,30 +30,45 @@ def word_encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, Tokenizer(tokenizer.model), {"": b""}
+    special = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, Tokenizer(tokenizer.model), special, {"": b""}
+
+
+def ends_in_letter(word: str) -> bool:
+    """Whether a word is made of letters alone, also once it is normalised: then no mark joins what follows it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
 
 def word_ids(texts: list[str], path: str) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, drop white space and never join tokens across it. Each distinct word is encoded
-    once and remembered. A final full stop or comma after letters is a token of its own, so it is looked up apart."""
-    tokenizer, model, memo = word_encoder(path)
+    once and remembered. Marks that end a word never share a token with its letters, so these are looked up apart.
+    Special tokens are told by their case, so a text that may hold one is encoded as it is."""
+    tokenizer, model, special, memo = word_encoder(path)
+    lowered = [t.encode().lower().decode() for t in texts]
+    whole = {i for i, t in enumerate(lowered) if any(token in t for token in special)}
+    split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
+    used = set().union(*split)
     if len(memo) > WORD_MEMO:
+        kept = {word: memo[word] for word in used.intersection(memo)}
         memo.clear()
+        memo.update(kept)
         memo[""] = b""
-    split = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
-    new = set().union(*split).difference(memo)
-    stems = {w: w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}
-    plain = (new.difference(stems) | set(stems.values()) | {".", ","}).difference(memo)
+    new = used.difference(memo)
+    stems = {w: stem for w in new if w[-1] in MARKS and ends_in_letter(stem := w.rstrip(MARKS))}
+    plain = new.difference(stems).union(stems.values(), {w[len(stem) :] for w, stem in stems.items()}).difference(memo)
     simple = [w for w in plain if w.isascii() and w.isalpha()]  # nothing to normalise or split in these
     other = list(plain.difference(simple))
     for words, encoder in ((simple, model), (other, tokenizer)):
         for word, encoded in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False)):
             memo[word] = array("I", encoded.ids).tobytes()
     for word, stem in stems.items():
-        memo[word] = memo[stem] + memo[word[-1]]
-    return [b"".join(map(memo.__getitem__, words)) for words in split]
+        memo[word] = memo[stem] + memo[word[len(stem) :]]
+    made = [b"".join(map(memo.__getitem__, words)) for words in split]
+    for i in whole:
+        made[i] = array("I", tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
+    return made
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -119,37 +140,40 @@ def tightest_pair(left: np.ndarray, room: int) -> list[int]:
     return [int(sizes[best]), int(sizes[partner[best]])] if sums[best] else []
 
 
-def pack(pieces: DataFrame, shards: int, capacity: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces, packing each of ``shards`` random parts on its own.
+def pack(pieces: DataFrame, shard_pieces: int = 32_768, capacity: int = 4096) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, packed in random shards of about ``shard_pieces`` rows.
 
-    A sequence is the ``ids`` of its pieces in order of ``offset``."""
+    ``pieces`` has ``length``, and ``doc_id`` and ``piece`` to settle the order of equal lengths. Its rows are gathered by
+    shard, so give it columns of a few bytes each. A shard leaves at most one sequence mostly empty, among thousands, and
+    bounds a task's memory at any input size."""
 
     def fill(group: pa.Table) -> pa.Table:
-        order = np.lexsort((group["piece"].to_numpy(), group["doc_id"].to_numpy()))
+        order = np.lexsort((group["piece"].to_numpy(), group["doc_id"].fill_null(-1).to_numpy()))
         places = np.empty((2, len(order)), np.int64)
         places[:, order] = best_two_fit(group["length"].to_numpy()[order], capacity)
-        sequences = group["shard"].to_numpy() * 2**40 + places[0]
-        return group.drop_columns("shard").append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(places[1]))
+        sequences = group[SHARD].to_numpy() * 2**40 + places[0]
+        return group.drop_columns(SHARD).append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(places[1]))
 
-    keyed = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)))
-    schema = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-    return keyed.groupBy("shard").applyInArrow(fill, schema)
+    numbered = stored(pieces.withColumn(SHARD, F.monotonically_increasing_id()), "pieces")
+    shards = -(-numbered.count() // shard_pieces)
+    keyed = numbered.withColumn(SHARD, F.pmod(F.xxhash64(SHARD), F.lit(max(1, shards))))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return keyed.groupBy(SHARD).applyInArrow(fill, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, shard_documents: int = 32_768, shard_bytes: int = 2**26
-) -> DataFrame:
-    """Tokenise every document and pack the token ids into sequences. An empty table gives an empty result.
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """Tokenise every document and place the token ids in sequences. An empty table gives an empty result.
 
-    A shard has about ``shard_documents`` documents or ``shard_bytes`` of text, whichever is less. It leaves at most one
-    sequence mostly empty, among thousands, and bounds a task's memory at any input size."""
-    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    shards = max(1, -(-rows // shard_documents), -(-size // shard_bytes))
-    return pack(token_pieces(docs, tokenizer_path, capacity, end_id), shards, capacity)
+    A sequence is the ``ids`` of its pieces in order of ``offset``. Only the lengths are gathered for packing; the places
+    are then joined to the stored tokens."""
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "tokens")
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"), capacity=capacity)
+    return pieces.join(places.select("_row", "sequence_id", "offset"), "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places and checksums of the pieces in training sequences of 4096 tokens, from all documents of ``folder``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = pack_documents(read_table(spark, folder, "documents"), path)
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(read_table(spark, folder, "documents"), path)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from array import array
 from collections import defaultdict
 from functools import lru_cache
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from epiwatch.llm.bpe import codec, decoded, encoded
-from epiwatch.llm.packing import best_two_fit, pack_documents, tightest_pair
+from epiwatch.llm.packing import best_two_fit, pack_documents, packed_documents, tightest_pair, word_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 BYTES, WORDS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "word_bpe_49k.json")
@@ -50,6 +51,38 @@ def test_packing(docs):
     assert pack_documents(docs.where("false"), WORDS).count() == 0
 
 
+def test_packed_places_and_checksums(spark, docs, tmp_path, monkeypatch):
+    """With a row twice and one without id."""
+    monkeypatch.setenv("TOKENIZER_DIR", FOLDER)
+    more = docs.union(docs.where("doc_id = 20")).union(docs.where("doc_id = 21").selectExpr("null", "text", "length"))
+    more.write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer, sequences, got = Tokenizer.from_file(WORDS), defaultdict(list), []
+    for r in packed_documents(spark, str(tmp_path)).collect():
+        sequences[r.sequence_id].append((r.offset, r.length))
+        got.append((r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32))
+    expected = []
+    for doc_id, text, _ in more.collect():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        for start in range(0, len(ids), 4096):
+            part = ids[start : start + 4096]
+            expected.append((doc_id or -1, start // 4096, start, len(part), zlib.crc32(array("I", part).tobytes())))
+    assert sorted(got) == sorted(expected)
+    for parts in sequences.values():
+        ends = np.cumsum([0, *(length for _, length in sorted(parts))])
+        assert [offset for offset, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 4096
+
+
+@lru_cache
+def word_library() -> Tokenizer:
+    return Tokenizer.from_file(WORDS)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(["a", "B", " ", ".", ",", "***", "<|endoftext|>", "<|EndOfText|>", "'s", "İ", "é", "\ufb1d"]), st.characters(exclude_categories=["Cs", "Cn"])), max_size=40).map("".join))
+def test_any_words_are_encoded_like_the_library(text):
+    assert array("I", word_ids([text], WORDS)[0]).tolist() == word_library().encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 40), max_size=80))
 def test_best_two_fit_fills_bins(lengths):
     bins, offsets = best_two_fit(np.array(lengths, np.int64), 40)
