@@ -8,11 +8,11 @@ one of a short text and every 32nd of a long one. Its first digit tells the spac
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiwatch.llm.common import map_batches, mixed, read_table, stored, texts_of
@@ -22,6 +22,12 @@ KINDS, CYCLE = 64, 2**16
 #: The widest spacing of symbols, as a power of two. Shorter texts are read over and over, with a mark at each end.
 WIDEST, SHORT = 5, 16
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
+DIGIT_VALUES = np.array([int(chr(c), 16) if chr(c) in "0123456789abcdef" else 0 for c in range(128)], np.uint64)
+#: Bands of each reach, and the symbols sampled for each. Two texts that are 0.8 alike meet with a chance of 0.93, closer ones
+#: nearly always.
+BANDS, SAMPLED = 20, 10
+#: Share of equal symbols in unrelated texts.
+CHANCE = 1 / 16
 #: Characters walked over at once.
 GROUP = 12_000_000
 
@@ -83,16 +89,22 @@ def symbols(fingerprint: str, power: int) -> np.ndarray:
     return np.frombuffer(fingerprint.encode(), np.uint8)[1 :: 2 ** max(0, power - int(fingerprint[0]))]
 
 
+def unequal(a: str, b: str) -> tuple[int, int]:
+    """How many symbols of two fingerprints differ, and of how many; those that only the longer one has are unequal."""
+    power = int(max(a[0], b[0]))
+    x, y = symbols(a, power), symbols(b, power)
+    n, most = min(len(x), len(y)), max(len(x), len(y))
+    return most - int((x[:n] == y[:n]).sum()), most
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of equal symbols beyond chance, from 0 to 1; symbols that only the longer one has are unequal."""
+    """Share of equal symbols beyond chance, from 0 to 1."""
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
-    power = int(max(a[0], b[0]))
-    x, y = symbols(a, power), symbols(b, power)
-    n = min(len(x), len(y))
-    return max(0.0, (int((x[:n] == y[:n]).sum()) / max(len(x), len(y)) - 1 / 16) * 16 / 15)
+    away, most = unequal(a, b)
+    return max(0.0, ((most - away) / most - CHANCE) / (1 - CHANCE))
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
@@ -105,59 +117,104 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return map_batches(texts_of(docs), work, {"doc_id": "long", "n_chars": "long", "fingerprint": "string"})
 
 
-def band_keys(fingerprint: str, bands: int = 12, sampled: int = 8) -> list[int]:
-    """Hashes of symbols sampled at random places, for the three largest reaches within the length.
+def band_keys(fingerprint: str) -> list[int]:
+    """Hashes of symbols sampled at random places, ``BANDS`` over nearly the whole text and as many over a shorter reach.
 
-    Reaches grow by a fifth, so texts that are nearly as long share one. Each covers most of the text, so texts that have
-    only a part in common rarely share a hash."""
+    Reaches grow by a quarter. Of two texts that can be alike, the longer one's shorter reach is at least the shorter
+    one's whole. So texts meet if they agree in a band that is whole for one of them, and texts that have only a part in
+    common rarely do."""
     if not fingerprint:
         return []
     keys, steps = [], (len(fingerprint) - 1) << int(fingerprint[0])
-    largest = int(4 * np.log2(steps))
-    for reach in range(max(0, largest - 2), largest + 1):
-        power = min(WIDEST, max(0, reach // 4 - 5))
+    largest = int(3 * np.log2(steps))
+    for reach in (largest, largest - 1):
+        power = min(WIDEST, max(0, reach // 3 - 5))
         shown = symbols(fingerprint, power)
-        width = min(len(shown), max(1, int(2 ** (reach / 4 - power))))
-        places = mixed(mixed(np.arange(bands * sampled, dtype=np.uint64) + np.uint64(1000 * reach + 1))) % np.uint64(width)
-        samples = shown[places.astype(np.int64)].reshape(bands, sampled).astype(np.uint64)
-        packed = (samples << (np.uint64(8) * np.arange(sampled, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
-        keys += mixed(packed ^ mixed(np.arange(bands, dtype=np.uint64) + np.uint64(100 * reach + 1))).view(np.int64).tolist()
+        width = min(len(shown), max(1, int(2 ** (reach / 3 - power))))
+        places = mixed(mixed(np.arange(BANDS * SAMPLED, dtype=np.uint64) + np.uint64(1000 * reach + 1))) % np.uint64(width)
+        samples = DIGIT_VALUES[shown[places.astype(np.int64)]].reshape(BANDS, SAMPLED)
+        packed = (samples << (np.uint64(4) * np.arange(SAMPLED, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+        keys += mixed(packed ^ mixed(np.arange(BANDS, dtype=np.uint64) + np.uint64(100 * reach + 1))).view(np.int64).tolist()
     return keys
 
 
-def compared(pairs: DataFrame, prints: DataFrame, least: float) -> DataFrame:
-    """``doc_id, copy_of, likeness`` of the pairs ``doc_id, other`` whose fingerprints are at least so alike."""
+def compared(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """The pairs ``doc_id, other``, how alike their fingerprints are, and how many symbols are ``away``, or unequal."""
 
     def compare(ids, others, own, their):
-        return ids, others, [likeness(a, b) for a, b in zip(own, their)]
+        return ids, others, [likeness(a, b) for a, b in zip(own, their)], [unequal(a, b)[0] for a, b in zip(own, their)]
 
     theirs = prints.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("their"))
     both = pairs.distinct().join(prints, "doc_id").join(theirs, "other").select("doc_id", "other", "fingerprint", "their")
-    return map_batches(both, compare, {"doc_id": "long", "copy_of": "long", "likeness": "double"}).where(F.col("likeness") >= least)
+    return map_batches(both, compare, {"doc_id": "long", "other": "long", "likeness": "double", "away": "long"})
 
 
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, copy_of, likeness``: documents whose fingerprint is like that of an earlier one.
 
     Bands of sampled symbols propose pairs, and whole fingerprints decide. Of equal fingerprints only the first is
-    compared with others. Each document meets the first of its bands, and if it is like none of these, all earlier ones
-    in its bands. So large groups of copies stay cheap, and gradually changing ones are found too."""
+    compared with others. Every document meets the hub of each of its bands, the first that has the band over its whole
+    text. Those not yet found to be copies look for others around their hubs: the first of them lead, are compared with
+    the rest, and settle what is like them; then come the next, four times as many each time. Two texts can only be alike
+    if they are about as far from their hub. So work follows the members of a group times its leaders, and no earlier
+    copy in a band is missed."""
     prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint"), "fingerprints")
     same = prints.join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("doc_id > copy_of")
+    met = stored(compared(meetings(firsts), firsts), "met")
+    near = copies_among(met, least)
+
+    sizes = met.groupBy(F.col("other").alias("hub")).agg(F.count("*").alias("members")).where("members > 1").select("hub")
+    around = met.select(F.col("other").alias("hub"), "doc_id", "away").join(sizes, "hub", "left_semi")
+    around = around.union(sizes.select("hub", F.col("hub").alias("doc_id"), F.lit(0).cast("long").alias("away")))
+    shape = firsts.select("doc_id", F.substring("fingerprint", 1, 1).alias("power"), F.length("fingerprint").alias("size"))
+    members = stored(around.join(shape, "doc_id"), "around-hubs")
+    found, leading, waiting = [near], 4, members.join(near, "doc_id", "left_anti")
+    while True:
+        waiting = stored(waiting, "waiting")
+        if waiting.isEmpty():
+            break
+        place = F.row_number().over(Window.partitionBy("hub").orderBy("doc_id"))
+        leaders = waiting.withColumn("place", place).where(F.col("place") <= leading).drop("place")
+        behind = within_reach(leaders, waiting, least).where("doc_id > other")
+        ahead = within_reach(leaders, members, least).where("doc_id < other")
+        near = stored(copies_among(compared(behind.union(ahead), firsts), least), "near")
+        found.append(near)
+        waiting = waiting.join(leaders, ["hub", "doc_id"], "left_anti").join(near, "doc_id", "left_anti")
+        leading *= 4
+    found.append(same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")))
+    copies = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m"))
+    return copies.select("doc_id", "m.*")
+
+
+def meetings(prints: DataFrame) -> DataFrame:
+    """``doc_id, other``: each document with the hubs of its bands."""
 
     def keys(ids, found):
         return ids, [band_keys(f) for f in found]
 
-    banded = map_batches(firsts, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("other < last")
-    shared = stored(banded.join(hubs.drop("last"), "band"), "bands")
-    near = stored(compared(shared.where("doc_id > other").select("doc_id", "other"), firsts, least), "near-first")
-    open_rows = shared.where("doc_id > other").join(near.select("doc_id"), "doc_id", "left_anti").select("doc_id", "band")
-    earlier = shared.where("doc_id > other").select(F.col("doc_id").alias("other"), "band")
-    rest = compared(open_rows.join(earlier, "band").where("doc_id > other").select("doc_id", "other"), firsts, least)
-    found = same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")).union(near).union(rest)
-    return found.groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m")).select("doc_id", "m.*")
+    banded = map_batches(prints, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.posexplode("bands").alias("at", "band"))
+    hub = F.min(F.when(F.col("at") < BANDS, F.col("doc_id")))
+    hubs = banded.groupBy("band").agg(hub.alias("other"), F.count("*").alias("members")).where("members > 1 and other is not null")
+    return banded.join(hubs, "band").where("doc_id <> other").select("doc_id", "other")
+
+
+def copies_among(pairs: DataFrame, least: float) -> DataFrame:
+    """``doc_id, copy_of, likeness`` of the compared pairs that are alike, whichever way round they are."""
+    later, earlier = F.greatest("doc_id", "other"), F.least("doc_id", "other")
+    return pairs.where(F.col("likeness") >= least).select(later.alias("doc_id"), earlier.alias("copy_of"), "likeness")
+
+
+def within_reach(leaders: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """``doc_id, other``: members and leaders of a hub that its distances to both allow to be alike.
+
+    By the triangle inequality, they differ in at least as many symbols as their distances to the hub do. This holds for
+    symbols that are spaced alike; others are compared in any case."""
+    by_hub = leaders.select("hub", *[F.col(c).alias(f"its_{c}") for c in ("doc_id", "away", "power", "size")])
+    room = (1 - least) * (1 - CHANCE) * F.greatest("size", "its_size")
+    possible = (F.col("power") != F.col("its_power")) | (F.abs(F.col("away") - F.col("its_away")) <= room)
+    joined = members.join(by_hub, (members["hub"] == by_hub["hub"]) & possible)
+    return joined.select("doc_id", F.col("its_doc_id").alias("other"))
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:

@@ -55,6 +55,26 @@ def test_gradually_changing_copies(spark):
     assert {r.doc_id for r in near_copies(document_fingerprints(docs)).collect()} == expected
 
 
+def test_every_document_with_an_earlier_near_copy_is_found(spark):
+    """Families of copies with edits, texts that share a beginning, rows that repeat; against all pairs."""
+    rng = random.Random(14)
+    sources = [invented(rng, "abcdefgh é", n) for n in (60, 150, 400)]
+    texts = [sources[i % 3][:200] + invented(rng, "abcdefgh é", rng.randint(20, 200)) for i in range(60)]
+    for i in range(120):
+        text = sources[i % 3]
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(text))
+            text = text[:at] + invented(rng, "abc", rng.randint(0, 4)) + text[at + rng.randint(0, 30) :]
+        texts.append(text)
+    rng.shuffle(texts)
+    prints = fingerprints(texts)
+    expected = {i for i in range(180) if any(likeness(prints[i], prints[j]) >= 0.8 for j in range(i))}
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7]), (None, texts[7])], "doc_id long, text string")
+    rows = near_copies(document_fingerprints(docs)).collect()
+    assert {r.doc_id for r in rows} == expected and len(rows) == len(expected) > 50
+    assert all(r.copy_of < r.doc_id and likeness(prints[r.doc_id], prints[r.copy_of]) == r.likeness for r in rows)
+
+
 def test_edited_fingerprints_and_copies(spark):
     rng = random.Random(8)
     texts = {3 * i: invented(rng, "abcdef漢😀", rng.randint(0, 300)) for i in range(80)} | {5: None, 7: "", 400: "z"}
