@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import map_batches, read_table, texts_of
+from epiwatch.llm.common import map_batches, read_table, stored, texts_of
 from epiwatch.llm.language_id import held_out
 
 WORDS = re.compile(r"\w+")
@@ -25,6 +25,8 @@ STEM = "*"
 STEM_LENGTHS = range(5, 9)
 #: Shorter terms have too many ordinary words one edit away.
 FUZZY_LENGTH = 5
+#: Words that a worker remembers having matched; beyond that it keeps those of the texts at hand.
+WORD_MEMO = 300_000
 #: How many times as frequent a term must be in toxic texts as in others.
 RATIO = 15.0
 
@@ -112,6 +114,7 @@ class ToxicityModel:
 
     def __post_init__(self):
         self.automaton = LexiconAutomaton(self.terms)
+        self.known: dict[str, int] = {}
 
     def __getstate__(self):
         return {"terms": self.terms, "weights": self.weights}
@@ -124,7 +127,11 @@ class ToxicityModel:
         """For each text: 1, and how much plain, misspelled and quoted hits it has, from 0 to 1 with each hit halving the rest."""
         lowered = [(t or "").lower() for t in texts]
         split = [WORDS.findall(t) for t in lowered]
-        hits = {w: m for w in set().union(*split) if (m := self.automaton.match(w))}
+        used = set().union(*split)
+        if len(self.known) > WORD_MEMO:
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
+        self.known.update({w: self.automaton.match(w) for w in used.difference(self.known)})
+        hits = {w: kind for w in used if (kind := self.known[w])}
         made = np.zeros((len(texts), 4))
         made[:, 0] = 1
         for row, text, words in zip(made, lowered, split):
@@ -162,25 +169,27 @@ def term_counts(rows: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def surprise(toxic: int, clean: int, share: float) -> float:
-    """Minus the logarithm of a bound on the chance that so many of a term's texts are toxic, if ``share`` of all are."""
+def telling(counts: DataFrame, toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-4) -> DataFrame:
+    """Terms that are ``ratio`` times as frequent in toxic texts as in others.
+
+    A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. The chance is
+    bounded by how surprising its share of toxic texts is, given the share in all."""
+    share, toxic, clean = toxic_texts / (toxic_texts + clean_texts), F.col("toxic"), F.col("clean")
     own = toxic / (toxic + clean)
-    if own <= share:
-        return 0.0
-    return toxic * np.log(own / share) + (clean * np.log((1 - own) / (1 - share)) if clean else 0.0)
+    surprise = toxic * F.log(own / share) + F.when(clean > 0, clean * F.log((1 - own) / (1 - share))).otherwise(0.0)
+    often = toxic * clean_texts >= ratio * toxic_texts * (clean + 0.5)
+    return counts.where(often & (own > share) & (surprise >= -np.log(chance)))
 
 
-def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-4) -> list[str]:
-    """Words and stems that are ``ratio`` times as frequent in toxic texts as in others, the most telling first.
+def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_texts: int) -> list[str]:
+    """Of the telling words and stems, those that say more than the others, the most telling first.
 
-    A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. Words that a chosen
-    stem covers stay, since only words are also found misspelled. A stem is left out if another covers it or if it adds
-    little to a chosen term."""
-    share, rated = toxic_texts / (toxic_texts + clean_texts), []
+    Words that a chosen stem covers stay, since only words are also found misspelled. A stem is left out if another covers
+    it or if it adds little to a chosen term."""
+    rated = []
     for term, (toxic, clean) in counts.items():
         odds = (toxic / toxic_texts) / ((clean + 0.5) / clean_texts)
-        if odds >= ratio and surprise(toxic, clean, share) >= -np.log(chance):
-            rated.append((toxic * np.log(odds), not term.endswith(STEM), term))
+        rated.append((toxic * np.log(odds), not term.endswith(STEM), term))
     chosen: dict[str, int] = {}
     most: dict[str, int] = {}  # by beginning: the largest count of a chosen term
     for _, whole, term in sorted(rated, reverse=True):
@@ -205,31 +214,30 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> n
     return np.concatenate((weights[:1], np.maximum(weights[1:], 0)))
 
 
-def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, characters: int = 6000) -> ToxicityModel:
-    """Learn terms from all labelled documents, and their weights from a sample of them.
-
-    The sample has at most ``toxic_rows`` toxic and four times as many other documents. Up to ``characters`` of each are read, from a place that its id decides. Only rows that are not held out take part.
-    Without both kinds of label there are no terms, and all scores are low."""
-    known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    kinds = {
-        r.doc_id: int(r.toxic)
-        for kind in (0, 1)
-        for r in known.where(F.col("toxic") == kind).orderBy(*order).limit(toxic_rows * (4 - 3 * kind)).collect()
-    }
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
-    sample = texts_of(docs).where(F.col("doc_id").isin(list(kinds)) & F.col("text").isNotNull())
-    rows = sample.select("doc_id", F.substring("text", start.cast("int"), F.lit(characters)).alias("text")).collect()
-    pairs = [(kinds[r.doc_id], r.text) for r in sorted(rows)]
-    if len({kind for kind, _ in pairs}) < 2:
-        return ToxicityModel([])
-    single = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = texts_of(docs).where("text is not null").join(single, "doc_id")
+def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000, fitted_rows: int = 1000, characters: int = 6000) -> ToxicityModel:
+    """Learn terms and their weights from a sample of the labelled documents.
+
+    The sample has at most ``toxic_rows`` toxic and four times as many other documents, in random order of ids; it is
+    chosen before any text is read. Terms are counted over its whole texts. The weights are fitted on the first
+    ``fitted_rows`` toxic and four times as many other texts, of which up to ``characters`` are read, from a place that the
+    id decides. Rows that are held out take no part. Without both kinds of label there are no terms, and all scores are low."""
+    known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
+    known = known.groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic"))
+    order, chosen = [F.xxhash64("doc_id"), F.col("doc_id")], []
+    for kind, rows in ((1, toxic_rows), (0, 4 * toxic_rows)):
+        found = known.where(F.col("toxic") == kind).orderBy(*order).limit(rows).collect()
+        chosen += [(r.doc_id, kind, at < rows * fitted_rows // toxic_rows) for at, r in enumerate(found)]
+    sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int, fitted boolean"))
+    labelled = stored(texts_of(docs).where("text is not null").join(sample, "doc_id"), "labelled-texts")
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    telling = term_counts(labelled).where(F.col("toxic") * totals[0] >= RATIO * totals[1] * F.col("clean")).where("toxic > 1")
-    counts = {r.term: (r.toxic, r.clean) for r in telling.collect()}
+    if len(totals) < 2:
+        return ToxicityModel([])
+    counts = {r.term: (r.toxic, r.clean) for r in telling(term_counts(labelled), totals[1], totals[0]).collect()}
     model = ToxicityModel(learn_lexicon(counts, totals[1], totals[0]))
-    model.weights = fit_weights(model.features([t for _, t in pairs]), np.array([k for k, _ in pairs], float))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
+    part = F.substring("text", start.cast("int"), F.lit(characters)).alias("text")
+    pairs = sorted(map(tuple, labelled.where("fitted").select("doc_id", "toxic", part).collect()))
+    model.weights = fit_weights(model.features([text for *_, text in pairs]), np.array([kind for _, kind, _ in pairs], float))
     return model
 
 
