@@ -26,12 +26,31 @@ def held_out(id_col: str = "doc_id"):
 
 
 def letter_words(text: str | None) -> list[str]:
-    return LETTER_RUNS.findall((text or "").lower())
+    """Runs of letters in lower case. Fractions, superscripts and Roman numerals are no letters."""
+    words = LETTER_RUNS.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
+def word_parts(word: str) -> list[bytes]:
+    """The word's bytes in parts of at most ``SPAN``, cut between characters."""
+    data = word.encode()
+    if len(data) <= SPAN:
+        return [data]
+    parts = []
+    while data:
+        end = SPAN
+        while len(data) > end and data[end] & 0xC0 == 0x80:
+            end -= 1
+        parts.append(data[:end])
+        data = data[end:]
+    return parts
 
 
 def byte_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Words as rows of bytes, ended by 0s, and for each row the word it belongs to."""
-    parts = [(data[at : at + SPAN], i) for i, w in enumerate(words) for data in [w.encode()] for at in range(0, len(data), SPAN)]
+    parts = [(part, i) for i, w in enumerate(words) for part in word_parts(w)]
     joined = b"".join(p.ljust(SPAN, b"\0") for p, _ in parts)
     return np.frombuffer(joined, np.uint8).reshape(-1, SPAN), np.array([i for _, i in parts], np.int64)
 

@@ -11,7 +11,7 @@ import pytest
 
 from epiwatch.llm import metric_search
 from epiwatch.llm.edit_fingerprints import document_fingerprints, edited_fingerprints, fingerprints, likeness, near_copies
-from epiwatch.llm.language_id import ByteTagger, held_out, predicted_languages, trained_tagger
+from epiwatch.llm.language_id import SPAN, ByteTagger, held_out, letter_words, predicted_languages, trained_tagger, word_parts
 from epiwatch.llm.license_scan import PHRASES, TEMPLATES, license_spans, scan_text
 from epiwatch.llm.metric_search import top_matches, whole_vectors
 from epiwatch.llm.toxicity import LexiconAutomaton, learn_lexicon, quoted, toxicity, trained_toxicity
@@ -175,6 +175,23 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in predicted_languages(docs, None).collect()} == {"und"}
 
 
+def test_letters_and_parts_of_words():
+    assert letter_words("½ ² ① Ⅷ 12 _") == [] and letter_words("x²y Été") == ["x", "y", "été"]
+    for word in ("漢字仮名交じり文の長い言葉", "a" * 40, "éa" * 20, "short"):
+        parts = word_parts(word)
+        assert "".join(p.decode() for p in parts) == word and max(map(len, parts)) <= SPAN
+
+
+def test_scripts_without_spaces(spark):
+    """Texts in which words run together are told apart by their characters."""
+    rng = random.Random(13)
+    kinds = {"zh": "的一是不了人我在有他這為之大來", "th": "กขคงจชซญดตถทธน"}
+    rows = [(i, "".join(rng.choices(kinds[lang], k=60)), lang) for i in range(200) for lang in [list(kinds)[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = predicted_languages(docs, trained_tagger(docs)).where(held_out()).collect()
+    assert len(got) > 20 and all(r.lang_pred == rows[r.doc_id][2] for r in got)
+
+
 def within_one_edit(a: str, b: str) -> bool:
     if abs(len(a) - len(b)) > 1:
         return False
