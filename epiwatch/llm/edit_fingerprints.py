@@ -12,7 +12,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiwatch.llm.common import map_batches, mixed, read_table, stored, texts_of
@@ -26,6 +26,8 @@ DIGIT_VALUES = np.array([int(chr(c), 16) if chr(c) in "0123456789abcdef" else 0
 #: Bands of each reach, and the symbols sampled for each. Two texts that are 0.8 alike meet with a chance of 0.93, closer ones
 #: nearly always.
 BANDS, SAMPLED = 20, 10
+#: Documents that are compared with others at once.
+BLOCK = 256
 #: Share of equal symbols in unrelated texts.
 CHANCE = 1 / 16
 #: Characters walked over at once.
@@ -89,22 +91,24 @@ def symbols(fingerprint: str, power: int) -> np.ndarray:
     return np.frombuffer(fingerprint.encode(), np.uint8)[1 :: 2 ** max(0, power - int(fingerprint[0]))]
 
 
-def unequal(a: str, b: str) -> tuple[int, int]:
-    """How many symbols of two fingerprints differ, and of how many; those that only the longer one has are unequal."""
-    power = int(max(a[0], b[0]))
-    x, y = symbols(a, power), symbols(b, power)
-    n, most = min(len(x), len(y)), max(len(x), len(y))
-    return most - int((x[:n] == y[:n]).sum()), most
-
-
 def likeness(a: str, b: str) -> float:
-    """Share of equal symbols beyond chance, from 0 to 1."""
-    if a == b:
-        return 1.0
-    if not a or not b:
-        return 0.0
-    away, most = unequal(a, b)
-    return max(0.0, ((most - away) / most - CHANCE) / (1 - CHANCE))
+    """Share of equal symbols beyond chance, from 0 to 1; symbols that only the longer one has are unequal."""
+    return float(likenesses(a, [b])[0])
+
+
+def likenesses(own: str, others: list[str]) -> np.ndarray:
+    """The likeness of one fingerprint to each of several."""
+    made = np.array([float(own == other) for other in others])
+    for power in {other[0] for other in others if own and other}:
+        at = [i for i, other in enumerate(others) if other[:1] == power]
+        common = int(max(own[0], power))
+        x, shown = symbols(own, common), [symbols(others[i], common) for i in at]
+        sizes = np.array([len(y) for y in shown])
+        table = np.zeros((len(at), max(len(x), sizes.max())), np.uint8)
+        table[np.arange(table.shape[1]) < sizes[:, None]] = np.concatenate(shown)
+        equal = (table[:, : len(x)] == x).sum(axis=1)
+        made[at] = np.maximum(0, (equal / np.maximum(sizes, len(x)) - CHANCE) / (1 - CHANCE))
+    return made
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
@@ -138,83 +142,84 @@ def band_keys(fingerprint: str) -> list[int]:
     return keys
 
 
-def compared(pairs: DataFrame, prints: DataFrame) -> DataFrame:
-    """The pairs ``doc_id, other``, how alike their fingerprints are, and how many symbols are ``away``, or unequal."""
-
-    def compare(ids, others, own, their):
-        return ids, others, [likeness(a, b) for a, b in zip(own, their)], [unequal(a, b)[0] for a, b in zip(own, their)]
-
-    theirs = prints.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("their"))
-    both = pairs.distinct().join(prints, "doc_id").join(theirs, "other").select("doc_id", "other", "fingerprint", "their")
-    return map_batches(both, compare, {"doc_id": "long", "other": "long", "likeness": "double", "away": "long"})
-
-
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, copy_of, likeness``: documents whose fingerprint is like that of an earlier one.
 
     Bands of sampled symbols propose pairs, and whole fingerprints decide. Of equal fingerprints only the first is
     compared with others. Every document meets the hub of each of its bands, the first that has the band over its whole
     text. Those not yet found to be copies look for others around their hubs: the first of them lead, are compared with
-    the rest, and settle what is like them; then come the next, four times as many each time. Two texts can only be alike
-    if they are about as far from their hub. So work follows the members of a group times its leaders, and no earlier
-    copy in a band is missed."""
+    the rest in blocks, and settle what is like them; then come the next. So work follows the members of a group times its
+    leaders, and no earlier copy in a band is missed."""
     prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint"), "fingerprints")
     same = prints.join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("doc_id > copy_of")
-    met = stored(compared(meetings(firsts), firsts), "met")
-    near = copies_among(met, least)
-
-    sizes = met.groupBy(F.col("other").alias("hub")).agg(F.count("*").alias("members")).where("members > 1").select("hub")
-    around = met.select(F.col("other").alias("hub"), "doc_id", "away").join(sizes, "hub", "left_semi")
-    around = around.union(sizes.select("hub", F.col("hub").alias("doc_id"), F.lit(0).cast("long").alias("away")))
-    shape = firsts.select("doc_id", F.substring("fingerprint", 1, 1).alias("power"), F.length("fingerprint").alias("size"))
-    members = stored(around.join(shape, "doc_id"), "around-hubs")
-    found, leading, waiting = [near], 4, members.join(near, "doc_id", "left_anti")
-    while True:
-        waiting = stored(waiting, "waiting")
-        if waiting.isEmpty():
-            break
+    hubs = firsts.select(F.col("doc_id").alias("hub"), F.col("fingerprint").alias("its"))
+    met = meetings(firsts).distinct().join(firsts, "doc_id").join(hubs, "hub")
+
+    def compare(ids, others, own, their):
+        return ids, others, [likeness(a, b) for a, b in zip(own, their)]
+
+    met = map_batches(met.select("doc_id", "hub", "fingerprint", "its"), compare, {"doc_id": "long", "hub": "long", "likeness": "double"})
+    met = stored(met, "met")
+    later, earlier = F.greatest("doc_id", "hub"), F.least("doc_id", "hub")
+    near = met.where(F.col("likeness") >= least).select(later.alias("doc_id"), earlier.alias("copy_of"), "likeness")
+
+    sizes = met.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1")
+    around = met.join(sizes, "hub").select("hub", "doc_id", "members").union(sizes.select("hub", F.col("hub").alias("doc_id"), "members"))
+    waiting = stored(around.select("hub", "doc_id").join(near, "doc_id", "left_anti"), "waiting")
+    open_hubs = waiting.select("hub").distinct()
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK)).alias("block")
+    grouped = around.join(open_hubs, "hub", "left_semi").join(firsts, "doc_id").groupBy("hub", block)
+    blocks = stored(grouped.agg(*in_lists("ids", "prints")), "blocks")
+    found, leading = [near], 4
+    while not waiting.isEmpty():
         place = F.row_number().over(Window.partitionBy("hub").orderBy("doc_id"))
-        leaders = waiting.withColumn("place", place).where(F.col("place") <= leading).drop("place")
-        behind = within_reach(leaders, waiting, least).where("doc_id > other")
-        ahead = within_reach(leaders, members, least).where("doc_id < other")
-        near = stored(copies_among(compared(behind.union(ahead), firsts), least), "near")
+        leaders = waiting.withColumn("place", place).where(F.col("place") <= leading).select("hub", "doc_id")
+        lists = leaders.join(firsts, "doc_id").groupBy("hub").agg(*in_lists("leaders", "their_prints"))
+        near = stored(settled(blocks.join(lists, "hub"), least), "near")
         found.append(near)
-        waiting = waiting.join(leaders, ["hub", "doc_id"], "left_anti").join(near, "doc_id", "left_anti")
-        leading *= 4
+        waiting = stored(waiting.join(leaders, ["hub", "doc_id"], "left_anti").join(near, "doc_id", "left_anti"), "waiting")
+        leading = min(4 * leading, BLOCK)
     found.append(same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness")))
     copies = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.min(F.struct("copy_of", "likeness")).alias("m"))
     return copies.select("doc_id", "m.*")
 
 
-def meetings(prints: DataFrame) -> DataFrame:
-    """``doc_id, other``: each document with the hubs of its bands."""
+def in_lists(ids: str, prints: str) -> list[Column]:
+    """The documents of a group and their fingerprints as two lists, in the same order."""
+    rows = F.sort_array(F.collect_list(F.struct("doc_id", "fingerprint")))
+    return [rows["doc_id"].alias(ids), rows["fingerprint"].alias(prints)]
 
-    def keys(ids, found):
-        return ids, [band_keys(f) for f in found]
 
-    banded = map_batches(prints, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.posexplode("bands").alias("at", "band"))
-    hub = F.min(F.when(F.col("at") < BANDS, F.col("doc_id")))
-    hubs = banded.groupBy("band").agg(hub.alias("other"), F.count("*").alias("members")).where("members > 1 and other is not null")
-    return banded.join(hubs, "band").where("doc_id <> other").select("doc_id", "other")
+def settled(blocks: DataFrame, least: float) -> DataFrame:
+    """``doc_id, copy_of, likeness``: in each block, the documents that are like an earlier leader, and the first
+    document that each leader is like."""
+
+    def compare(leaders, their_prints, ids, prints):
+        found = {}
+        for group in zip(leaders, their_prints, ids, prints):
+            members = np.array(group[2])
+            for leader, own in zip(*group[:2]):
+                alike = likenesses(own, group[3])
+                for at in np.flatnonzero((alike >= least) & (members != leader)).tolist():
+                    pair = max(leader, group[2][at]), min(leader, group[2][at])
+                    found[pair[0]] = min(found.get(pair[0], pair[1:] + (2.0,)), (pair[1], float(alike[at])))
+        return list(found), [copy for copy, _ in found.values()], [alike for _, alike in found.values()]
 
+    given = blocks.select("leaders", "their_prints", "ids", "prints")
+    return map_batches(given, compare, {"doc_id": "long", "copy_of": "long", "likeness": "double"})
 
-def copies_among(pairs: DataFrame, least: float) -> DataFrame:
-    """``doc_id, copy_of, likeness`` of the compared pairs that are alike, whichever way round they are."""
-    later, earlier = F.greatest("doc_id", "other"), F.least("doc_id", "other")
-    return pairs.where(F.col("likeness") >= least).select(later.alias("doc_id"), earlier.alias("copy_of"), "likeness")
 
+def meetings(prints: DataFrame) -> DataFrame:
+    """``doc_id, hub``: each document with the hubs of its bands."""
 
-def within_reach(leaders: DataFrame, members: DataFrame, least: float) -> DataFrame:
-    """``doc_id, other``: members and leaders of a hub that its distances to both allow to be alike.
+    def keys(ids, found):
+        return ids, [band_keys(f) for f in found]
 
-    By the triangle inequality, they differ in at least as many symbols as their distances to the hub do. This holds for
-    symbols that are spaced alike; others are compared in any case."""
-    by_hub = leaders.select("hub", *[F.col(c).alias(f"its_{c}") for c in ("doc_id", "away", "power", "size")])
-    room = (1 - least) * (1 - CHANCE) * F.greatest("size", "its_size")
-    possible = (F.col("power") != F.col("its_power")) | (F.abs(F.col("away") - F.col("its_away")) <= room)
-    joined = members.join(by_hub, (members["hub"] == by_hub["hub"]) & possible)
-    return joined.select("doc_id", F.col("its_doc_id").alias("other"))
+    banded = map_batches(prints, keys, {"doc_id": "long", "bands": "array<long>"}).select("doc_id", F.posexplode("bands").alias("at", "band"))
+    hub = F.min(F.when(F.col("at") < BANDS, F.col("doc_id")))
+    hubs = banded.groupBy("band").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1 and hub is not null")
+    return banded.join(hubs, "band").where("doc_id <> hub").select("doc_id", "hub")
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:
