@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epiwatch.functions.locations import normalize_location
 from epiwatch.functions.timebuckets import bucket_start
 from epiwatch.operators import air_quality as AQ
+from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common, decoding
 from epiwatch.plans.totals import DEFAULT_AS_OF, symptom_totals
 
@@ -47,7 +48,7 @@ def air_quality_by_severity(spark: SparkSession, folder: str) -> DataFrame:
 def air_quality_series_5m(spark: SparkSession, folder: str) -> DataFrame:
     """Per five-minute arrival window and normalised location: reading count and aqi statistics
     over readings that report one (no -99 default)."""
-    r = decoding.validated_readings(spark, folder)
+    r = one_per_message(common.valid_readings(spark, folder))
     return r.groupBy(
         bucket_start(F.col("arrival_ts"), 300).alias("window_start"),
         normalize_location(F.col("location")).alias("location"),
@@ -74,7 +75,7 @@ def mentions_and_aqi_hourly(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("posts"), F.sum("counter").alias("mentions")
     )
     reads = (
-        decoding.validated_readings(spark, folder)
+        one_per_message(common.valid_readings(spark, folder))
         .withColumn("location", normalize_location(F.col("location")))
         .groupBy(hour, "location")
         .agg(F.count(F.lit(1)).alias("readings"), F.avg("aqi").alias("avg_aqi"))

@@ -65,4 +65,4 @@ def approx_heavy_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_aqi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.hourly_aqi_quantiles(decoding.validated_readings(spark, folder))
+    return activity.hourly_aqi_quantiles(one_per_message(common.valid_readings(spark, folder)))

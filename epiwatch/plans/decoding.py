@@ -48,8 +48,7 @@ def validated_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every quarantined message of both topics, with reason ``malformed_json`` or ``schema_mismatch``."""
-    posts = decoded_table(classify_posts(tables.posts(spark, folder)), "decoded-posts")
-    readings = decoded_table(classify_readings(tables.readings(spark, folder)), "decoded-readings")
+    posts, readings = classify_posts(tables.posts(spark, folder)), classify_readings(tables.readings(spark, folder))
     return rejected(posts, "posts").unionByName(rejected(readings, "readings"))
 
 

@@ -10,7 +10,6 @@ from epiwatch.operators import filters, lexicon_review, location_keys
 from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import air_quality, common, totals
 from epiwatch.session import new_run_folder
-from epiwatch.streaming.store import Snapshots
 
 
 def lexicon_term_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +44,11 @@ def merge_location_keys(spark: SparkSession, folder: str) -> DataFrame:
     }
     old, new = [], []
     for name, (rows, merge) in state.items():
-        table = Snapshots(spark, new_run_folder(spark, name))
-        table.write(rows, 0)
-        table.write(merge(table.read()), 1)
-        old.append(table.read(1).select("location"))
-        new.append(table.read())
+        tables = [new_run_folder(spark, f"{name}-{version}") for version in ("before", "merged")]
+        rows.write.parquet(tables[0])
+        merge(spark.read.parquet(tables[0])).write.parquet(tables[1])
+        old.append(spark.read.parquet(tables[0]).select("location"))
+        new.append(spark.read.parquet(tables[1]))
     key = location_keys.merged_key(F.col("location")).alias("location")
     replaced = old[0].union(old[1]).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("old_keys"))
     mentions, air = (table.withColumnRenamed("updated_ms", ms) for table, ms in zip(new, ("mentions_ms", "aqi_ms")))

@@ -1,12 +1,10 @@
-"""Idempotent tables written from ``foreachBatch``.
+"""Tables that streaming jobs keep, written from ``foreachBatch``.
 
 Structured Streaming may run a micro-batch again after a failure, with the
-same batch id and the same input. Every write here goes to a new attempt
-folder under the folder of its batch id, and readers use only the newest
-attempt of each batch, so a replayed batch supersedes exactly what it wrote
-before and nothing is counted twice. An attempt counts once its write has
-finished. Tables whose rows change are :class:`Snapshots`, of which a job
-removes the versions that it has replaced.
+same batch id and the same input. So each batch adds rows of its own to a
+table, in a partition named by its batch id, and Spark overwrites just this
+partition if the batch runs again. Readers merge the rows of all batches.
+What a batch writes follows from what it brings, however large the table is.
 
 Batch ids restart with a new checkpoint, so a table folder belongs to one
 checkpoint; :class:`JobFolders` keeps them side by side.
@@ -15,16 +13,19 @@ checkpoint; :class:`JobFolders` keeps them side by side.
 from __future__ import annotations
 
 import os
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from epiwatch.session import new_run_folder
 
 BATCH = "batch_id"
-ATTEMPT = "attempt"
+BUCKET = "key_bucket"
+#: Parts into which :func:`upsert` divides a table; only those with new rows are written.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -41,125 +42,103 @@ class JobFolders:
         return os.path.join(self.root, name)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new attempt of ``batch_id`` under ``path`` and return its folder."""
-    folder = os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={time.time_ns()}")
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
-    return folder
-
-
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path as it knows it."""
-    there = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
-
-
-def _attempts(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
-    """Batch, attempt and folder of every completely written attempt, oldest first."""
-    files, _ = _file_system(spark, path)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
-    folders = [status.getPath().getParent() for status in files.globStatus(pattern) or []]
-    return sorted((_number(f.getParent().getName()), _number(f.getName()), f.toString()) for f in folders)
+def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write ``rows`` in place of the partitions that they belong to; other partitions stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def _number(folder_name: str) -> int:
-    return int(folder_name.rpartition("=")[2])
-
-
-def finished_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """The newest completely written attempt of each batch, oldest batch first."""
-    return {batch_id: folder for batch_id, _, folder in _attempts(spark, path)}
-
-
-def _read(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame | None:
-    """Rows of the given attempts with ``batch_id``; None if there are none at all."""
-    if not folders:
-        return None
+def rows_at(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty before the first write."""
     try:
-        return spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # partitioned tables without rows have no files
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest attempt of every batch, with ``batch_id``; None before the first write."""
-    return _read(spark, path, list(finished_attempts(spark, path).values()))
-
-
-def before(df: DataFrame | None, batch_id: int) -> DataFrame | None:
-    """Rows written by earlier batches only (a replay must not see its own output)."""
-    return None if df is None else df.where(F.col(BATCH) < F.lit(batch_id))
-
-
-class Snapshots:
-    """A table that each batch writes anew: all of it or, where ``by`` names a day column, all of the days it touches.
-
-    Readers see the newest version of each day. A version that this object wrote is removed when the batch after the
-    one that replaced it is written, so a batch can still run again and the table doesn't grow with the batches."""
-
-    def __init__(self, spark: SparkSession, path: str, by: str | None = None):
-        self.spark, self.path, self.by = spark, path, by
-        self.own: set[int] = set()
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        self.own.add(_number(write_batch(df, self.path, batch_id, [self.by] if self.by else [])))
-        self.retire(batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table as batches earlier than ``before`` left it, or as it is now; None if it has no rows yet.
-
-        An earlier batch that left nothing means that the table was lost, which must not pass for an empty one."""
-        attempts = [a for a in _attempts(self.spark, self.path) if before is None or a[0] < before]
-        if before and not attempts:
-            raise RuntimeError(f"{self.path} has nothing from before batch {before}; restore it or start a new job")
-        return self._rows(list(self._newest(attempts).values()))
-
-    def stored(self) -> DataFrame | None:
-        """Every row in storage, those of replaced versions included."""
-        return self._rows([folder for _, _, folder in _attempts(self.spark, self.path)])
-
-    def retire(self, before: int | None = None) -> None:
-        """Remove what this object wrote and batches earlier than ``before`` have replaced.
-
-        Without ``before``, only current rows stay. Do that while the job is stopped."""
-        attempts = [a for a in _attempts(self.spark, self.path) if before is None or a[0] < before]
-        used = {*self._newest(attempts).values(), *[folder for _, _, folder in attempts[-1:]]}
-        for _, attempt, folder in attempts:
-            if attempt in self.own:
-                days = set(self._days(folder).values())
-                for replaced in days - used if used & {folder, *days} else [folder]:
-                    files, there = _file_system(self.spark, replaced)
-                    files.delete(there, True)
-
-    def _rows(self, folders: list[str]) -> DataFrame | None:
-        rows = _read(self.spark, self.path, folders)
-        if rows is None:
-            return None
-        return rows.drop(BATCH).withColumns({self.by: F.col(self.by).cast("bigint")} if self.by else {})
-
-    def _days(self, folder: str) -> dict[str, str]:
-        """The folder of each day in an attempt; a table without days is a single one."""
-        if not self.by:
-            return {"": folder}
-        files, there = _file_system(self.spark, folder)
-        days = [status.getPath() for status in files.listStatus(there) if status.isDirectory()]
-        return {day.getName(): day.toString() for day in days}
-
-    def _newest(self, attempts: list[tuple[int, int, str]]) -> dict[str, str]:
-        """The newest folder of each day. Of several attempts at a batch, only the last counts."""
-        newest: dict[str, str] = {}
-        for folder in {batch_id: folder for batch_id, _, folder in attempts}.values():
-            newest |= self._days(folder)
-        return newest
+        return spark.createDataFrame([], schema)
+
+
+class BatchTable:
+    """A table to which every batch adds rows, and a base into which those of earlier batches are rolled up.
+
+    ``merge`` makes one row of all that share a key; merging merged rows again must change nothing. ``opening`` has the
+    rows that the table starts from. ``order`` names the columns that the base is sorted by, so that readers of a range
+    skip the rest."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        opening: DataFrame | None = None,
+        order: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.schema, self.merge, self.order = spark, path, schema, merge, order
+        self.nothing = spark.createDataFrame([], schema)
+        self.columns = [F.col(field.name).cast(field.dataType) for field in self.nothing.schema]
+        self.opening = self.nothing if opening is None else opening.select(self.columns)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """File the rows of a batch, in place of what an earlier run of the same batch filed."""
+        keyed = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(BATCH))
+        overwrite_partitions(keyed, os.path.join(self.path, "added"), BATCH)
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """All rows, not yet merged; with ``before``, those of earlier batches only, as a replay must not see its own."""
+        turn, through = self._last_turn()
+        added = self._added().where(F.col(BATCH) > through)
+        if before is not None:
+            added = added.where(F.col(BATCH) < before)
+        return (self._base(turn) if turn else self.opening).unionByName(added.drop(BATCH))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.merge(self.rows(before))
+
+    def compact(self, through: int) -> None:
+        """Roll the batches up to ``through`` up into a new base and remove what it replaces. Do that between runs.
+
+        Two bases take turns. A new one counts once its turn is noted, after it has been written, so an interruption
+        loses nothing. Rows of later batches are unfinished ones; they run again."""
+        turn, _ = self._last_turn()
+        merged = self.merge(self.rows(through + 1))
+        (merged.sort(*self.order) if self.order else merged).write.mode("overwrite").parquet(self._base_path(turn + 1))
+        note = self.spark.createDataFrame([(turn + 1, through)], "turn int, through bigint")
+        note.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "turns"))
+        self.nothing.write.mode("overwrite").parquet(self._base_path(turn))
+        empty = self.spark.createDataFrame([], f"{self.schema}, {BATCH} bigint")
+        empty.write.mode("overwrite").partitionBy(BATCH).parquet(os.path.join(self.path, "added"))
+
+    def stored(self) -> DataFrame:
+        """Every row in storage, replaced ones included."""
+        return self._base(0).unionByName(self._base(1)).unionByName(self._added().drop(BATCH))
+
+    def _last_turn(self) -> tuple[int, int]:
+        """The number of the current base, 0 before the first, and the last batch that it covers."""
+        turns = rows_at(self.spark, os.path.join(self.path, "turns"), "turn int, through bigint").collect()
+        return tuple(max(turns)) if turns else (0, -1)
+
+    def _base_path(self, turn: int) -> str:
+        return os.path.join(self.path, f"base_{turn % 2}")
+
+    def _base(self, turn: int) -> DataFrame:
+        return rows_at(self.spark, self._base_path(turn), self.schema)
+
+    def _added(self) -> DataFrame:
+        return rows_at(self.spark, os.path.join(self.path, "added"), f"{self.schema}, {BATCH} bigint")
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
-    """Put ``rows`` into the table at ``path``, in place of those with the same ``key``, and return the table."""
-    attempts = finished_attempts(spark, path)
-    table = Snapshots(spark, path)
-    stored = table.read()
-    merged = rows if stored is None else rows.unionByName(stored.join(rows, key, "left_anti"))
-    table.write(merged, max(attempts, default=-1) + 1)
-    return table.read()
+    """Put ``rows`` into the table at ``path``, in place of those with the same ``key``, and return the table.
+
+    The table is divided by the hash of the key, and only the parts with new rows are written anew, so it holds one copy
+    of each row. The new state of these parts is complete in a folder of its own before it replaces the old one."""
+    keys = [key] if isinstance(key, str) else key
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    fresh_folder, merged_folder = (new_run_folder(spark, name) for name in ("upsert-rows", "upsert-merged"))
+    rows.withColumn(BUCKET, bucket).write.parquet(fresh_folder)
+    fresh = spark.read.parquet(fresh_folder)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fresh.schema)
+    touched = rows_at(spark, path, schema).join(fresh.select(BUCKET).distinct(), BUCKET, "left_semi")
+    fresh.unionByName(touched.join(fresh, keys, "left_anti")).repartition(BUCKET).write.parquet(merged_folder)
+    overwrite_partitions(spark.read.schema(schema).parquet(merged_folder), path, BUCKET)
+    return rows_at(spark, path, schema).drop(BUCKET)

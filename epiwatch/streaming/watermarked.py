@@ -35,14 +35,13 @@ def _run_update(agg: DataFrame, folders: JobFolders, name: str, keys: list[str])
     query = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(lambda df, bid: store.write_batch(df, path, bid))
+        .foreachBatch(lambda df, batch_id: store.overwrite_partitions(df.withColumn(store.BATCH, F.lit(batch_id)), path, store.BATCH))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    rows = store.read_batches(agg.sparkSession, path)
-    if rows is None:
-        return agg.sparkSession.createDataFrame([], agg.schema)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in agg.schema)
+    rows = store.rows_at(agg.sparkSession, path, f"{schema}, {store.BATCH} bigint")
     newest = rows.groupBy(*keys).agg(F.max(store.BATCH).alias(store.BATCH))
     latest = rows.join(newest, [*keys, store.BATCH], "left_semi")
     return latest.select(*agg.columns)

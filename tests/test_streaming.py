@@ -112,31 +112,92 @@ def test_landing_stores_each_offset_once(spark):
     assert landed.select("part", "seq").distinct().count() == distinct
 
 
-def test_snapshots_stay_level_and_are_not_lost_silently(spark):
-    path = tempfile.mkdtemp(prefix="epiwatch-snapshots-")
-    table = store.Snapshots(spark, path)
+def summed(spark, path: str) -> store.BatchTable:
+    merge = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    return store.BatchTable(spark, path, "k string, n bigint", merge, spark.createDataFrame([("a", 10), ("z", 1)], "k string, n bigint"))
+
+
+def test_batches_add_their_own_rows_and_survive_new_objects(spark):
+    """Each batch runs twice, with a new table object each time, and compactions come in between."""
+    path = tempfile.mkdtemp(prefix="epiwatch-table-")
     for batch_id in range(6):
-        table.write(spark.range(batch_id + 1), batch_id)
-        table.write(spark.range(batch_id + 1), batch_id)
-    assert sorted(store.finished_attempts(spark, path)) == [4, 5]
-    assert table.read(5).count() == 5 and table.read().count() == 6
-    with pytest.raises(RuntimeError):
-        store.Snapshots(spark, path + "-lost").read(3)
-
-
-def test_tables_by_day_keep_the_newest_version_of_each_day(spark):
-    path = tempfile.mkdtemp(prefix="epiwatch-days-")
-    table = store.Snapshots(spark, path, "epoch_day")
-    for batch_id, days in enumerate([[1, 2], [2], [], [2, 3], [3]]):
-        rows = spark.createDataFrame([(day, batch_id) for day in days], "epoch_day bigint, written int")
-        table.write(rows, batch_id)
-        table.write(rows, batch_id)
-    current = [(1, 0), (2, 3), (3, 4)]
-    assert rows_of(table.read(), "epoch_day", "written") == current
-    assert rows_of(table.read(4), "epoch_day", "written") == [(1, 0), (2, 3), (3, 3)]
+        for _ in range(2):
+            rows = spark.createDataFrame([("a", 1), (f"b{batch_id}", 2)], "k string, n bigint")
+            summed(spark, path).add(rows, batch_id)
+            assert rows_of(summed(spark, path).read(batch_id), "k", "n") == sorted(
+                [("a", 10 + batch_id), ("z", 1), *((f"b{i}", 2) for i in range(batch_id))]
+            )
+        if batch_id in (2, 3):
+            summed(spark, path).compact(batch_id)
+            assert summed(spark, path).stored().count() == batch_id + 3
+    table = summed(spark, path)
+    expected = sorted([("a", 16), ("z", 1), *((f"b{i}", 2) for i in range(6))])
+    assert rows_of(table.read(), "k", "n") == expected
     for _ in range(2):
-        table.retire()
-        assert rows_of(table.stored(), "epoch_day", "written") == current
+        summed(spark, path).compact(5)
+        assert rows_of(table.stored(), "k", "n") == expected == rows_of(table.read(), "k", "n")
+
+
+def test_rows_of_an_unfinished_batch_are_not_rolled_up(spark):
+    path = tempfile.mkdtemp(prefix="epiwatch-table-")
+    rows = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    for batch_id in (0, 1):
+        summed(spark, path).add(rows, batch_id)
+    summed(spark, path).compact(0)
+    assert rows_of(summed(spark, path).read(), "k", "n") == [("a", 11), ("z", 1)]
+    summed(spark, path).add(rows, 1)
+    assert rows_of(summed(spark, path).read(), "k", "n") == [("a", 12), ("z", 1)]
+
+
+def test_lost_tables_are_noticed(spark):
+    folders = JobFolders(tempfile.mkdtemp(prefix="epiwatch-job-"))
+    job = jobs.AirQualityJob(spark, folders, common.seed_air_quality(spark, FOLDER))
+    with pytest.raises(RuntimeError):
+        job.process(tables.readings(spark, FOLDER), 3)
+
+
+def test_ledger_grows_with_offset_ranges_and_knows_every_offset(spark):
+    ledger = jobs.OffsetLedger(spark, tempfile.mkdtemp(prefix="epiwatch-ledger-"))
+    msgs = spark.range(200_000).selectExpr("cast(id % 2 as int) part", "id div 2 seq")
+    for batch_id in range(10):
+        ledger.add(msgs.where(f"seq % 10 = {batch_id}"), batch_id)
+    more = msgs.unionByName(spark.createDataFrame([(0, 100_000), (5, 3), (1, 10**12)], "part int, seq bigint"))
+    assert rows_of(ledger.unseen(more, 10), "part", "seq") == [(0, 100_000), (1, 10**12), (5, 3)]
+    assert rows_of(ledger.unseen(more.where("seq < 20"), 7), "part", "seq") == sorted(
+        [(5, 3), *((part, seq) for part in (0, 1) for seq in (7, 8, 9, 17, 18, 19))]
+    )
+    ledger.table.compact(9)
+    assert ledger.table.stored().count() == 8
+    assert ledger.unseen(msgs, 10).isEmpty()
+
+
+@pytest.mark.parametrize("day", [0, 5, 31, 32, 100, 1024, 20_526])
+def test_balances_make_up_all_earlier_days_once(spark, day):
+    spans = [(n, span) for n in jobs.LEVELS for span in range(day // n + 2)]
+    chosen = spark.createDataFrame(spans, "days int, span long").where(jobs.spans_before(day)).collect()
+    covered = sorted(d for r in chosen for d in range(r.days * r.span, r.days * (r.span + 1)))
+    assert covered == list(range(day)) and len(chosen) <= 64 + day // 1024
+
+
+def test_quarantine_and_accounts_of_the_application(spark):
+    """Topics larger than a batch arrive in several; accepted and rejected messages are all distinct offsets."""
+    from epiwatch.plans import decoding
+    from epiwatch.streaming.app import HealthSignalApp
+
+    sources = {topic: tempfile.mkdtemp(prefix="epiwatch-src-") for topic in tables.TOPIC_TABLES}
+    for topic, name in tables.TOPIC_TABLES.items():
+        for piece in _split(spark, name, 3):
+            spark.read.parquet(piece).coalesce(1).write.mode("append").parquet(sources[topic])
+    streams = {topic: topics.file_stream(spark, source, max_bytes=1000) for topic, source in sources.items()}
+    app = HealthSignalApp(spark, FOLDER, tempfile.mkdtemp(prefix="epiwatch-app-"), streams)
+    app.run(("posts", "air_quality"))
+    app.posts.process(tables.posts(spark, FOLDER), 2)
+    cols = ("topic", "part", "seq", "reason")
+    assert rows_of(app.read_rejected(), *cols) == rows_of(decoding.rejected_messages(spark, FOLDER), *cols)
+    for job, topic in ((app.posts, tables.posts), (app.air_quality, tables.readings)):
+        accounts = job.accounts.read().collect()
+        assert sorted(r.batch for r in accounts) == [0, 1, 2]
+        assert sum(r.accepted + r.rejected for r in accounts) == topic(spark, FOLDER).select("part", "seq").distinct().count()
 
 
 def test_compaction_leaves_one_row_per_key_and_jobs_resume(spark):
@@ -144,15 +205,15 @@ def test_compaction_leaves_one_row_per_key_and_jobs_resume(spark):
 
     sources = {topic: tempfile.mkdtemp(prefix="epiwatch-src-") for topic in tables.TOPIC_TABLES}
     streams = {topic: topics.file_stream(spark, source, 1) for topic, source in sources.items()}
-    app = HealthSignalApp(spark, FOLDER, tempfile.mkdtemp(prefix="epiwatch-app-"), streams)
+    root = tempfile.mkdtemp(prefix="epiwatch-app-")
     pieces = {topic: _split(spark, name, 3) for topic, name in tables.TOPIC_TABLES.items()}
     for fed in (slice(2), slice(2, 3)):
         for topic, source in sources.items():
             for piece in pieces[topic][fed]:
                 spark.read.parquet(piece).write.mode("append").parquet(source)
-        app.run(("posts", "air_quality"))
-        app.compact()
-    stored = app.stored_rows()
+        HealthSignalApp(spark, FOLDER, root, streams).run(("posts", "air_quality"))
+        HealthSignalApp(spark, FOLDER, root, streams).compact()
+    stored = HealthSignalApp(spark, FOLDER, root, streams).stored_rows()
     want = {
         "mention_totals": totals.symptom_totals(spark, FOLDER).select("location", "updated_ms", "mentions"),
         "mention_history": totals.mention_history(spark, FOLDER).select("location", "epoch_day", "mentions"),
@@ -166,20 +227,14 @@ def test_compaction_leaves_one_row_per_key_and_jobs_resume(spark):
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, model.collect())), name
 
 
-def test_unfinished_attempts_do_not_count(spark):
-    path = tempfile.mkdtemp(prefix="epiwatch-attempts-")
-    store.write_batch(spark.range(3), path, 0)
-    os.remove(os.path.join(store.write_batch(spark.range(9), path, 0), "_SUCCESS"))
-    assert store.read_batches(spark, path).count() == 3
-
-
 def test_upsert_replaces_rows_of_the_same_key(spark):
     path = tempfile.mkdtemp(prefix="epiwatch-upsert-")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "location string, counter long")
     second = spark.createDataFrame([("b", 5), ("c", 3)], "location string, counter long")
-    for rows in (first, second, second):
+    for rows in (first, *[second] * 5):
         table = store.upsert(spark, path, rows, "location")
     assert rows_of(table, "location", "counter") == [("a", 1), ("b", 5), ("c", 3)]
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_kafka_options_and_envelope(spark):
