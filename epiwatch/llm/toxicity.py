@@ -204,13 +204,23 @@ def learn_lexicon(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_te
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps, held near the prior; no hit ever lowers a score."""
+    """Logistic regression by Newton steps, held near the prior; no hit ever lowers a score.
+
+    A step that would make the fit worse is halved until it doesn't."""
+
+    def loss(weights: np.ndarray) -> float:
+        odds = features @ weights
+        return float((np.logaddexp(0, odds) - labels * odds).sum() + 0.25 * ((weights - PRIOR) ** 2).sum())
+
     weights = PRIOR.copy()
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-features @ weights))
+        p = 0.5 + 0.5 * np.tanh(0.5 * (features @ weights))
         slope = features.T @ (labels - p) - 0.5 * (weights - PRIOR)
         bend = (features * (p * (1 - p))[:, None]).T @ features + 0.5 * np.eye(len(weights))
-        weights = weights + np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        while loss(weights + step) > loss(weights) and abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights + step
     return np.concatenate((weights[:1], np.maximum(weights[1:], 0)))
 
 
@@ -218,7 +228,7 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000,
     """Learn terms and their weights from a sample of the labelled documents.
 
     The sample has at most ``toxic_rows`` toxic and four times as many other documents, in random order of ids; it is
-    chosen before any text is read. Terms are counted over its whole texts. The weights are fitted on the first
+    chosen before any text is read. Terms are counted over its whole texts, copies once. The weights are fitted on the first
     ``fitted_rows`` toxic and four times as many other texts, of which up to ``characters`` are read, from a place that the
     id decides. Rows that are held out take no part. Without both kinds of label there are no terms, and all scores are low."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
@@ -232,7 +242,7 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000,
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel([])
-    counts = {r.term: (r.toxic, r.clean) for r in telling(term_counts(labelled), totals[1], totals[0]).collect()}
+    counts = {r.term: (r.toxic, r.clean) for r in telling(term_counts(labelled.dropDuplicates(["text"])), totals[1], totals[0]).collect()}
     model = ToxicityModel(learn_lexicon(counts, totals[1], totals[0]))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
     part = F.substring("text", start.cast("int"), F.lit(characters)).alias("text")

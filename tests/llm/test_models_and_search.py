@@ -14,7 +14,7 @@ from epiwatch.llm.edit_fingerprints import document_fingerprints, edited_fingerp
 from epiwatch.llm.language_id import SPAN, ByteTagger, held_out, letter_words, predicted_languages, trained_tagger, word_parts
 from epiwatch.llm.license_scan import PHRASES, TEMPLATES, license_spans, scan_text
 from epiwatch.llm.metric_search import top_matches, whole_vectors
-from epiwatch.llm.toxicity import LexiconAutomaton, learn_lexicon, quoted, toxicity, trained_toxicity
+from epiwatch.llm.toxicity import LexiconAutomaton, fit_weights, learn_lexicon, quoted, toxicity, trained_toxicity
 
 
 def invented(rng: random.Random, letters: str, n: int) -> str:
@@ -247,6 +247,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert trained_toxicity(docs, known.where("false")).terms == []
 
 
+def test_weights_settle_when_misspellings_say_little():
+    """Half of all texts have a misspelled hit by chance, and plain hits tell the toxic ones."""
+    rng = np.random.default_rng(3)
+    labels = (np.arange(5000) % 5 == 0).astype(float)
+    plain = 1 - 0.5 ** (labels * rng.integers(1, 6, 5000))
+    features = np.column_stack((np.ones(5000), plain, 1 - 0.5 ** rng.integers(0, 8, 5000), np.zeros(5000)))
+    weights = fit_weights(features, labels)
+    assert abs(weights).max() < 50 and ((features @ weights >= 0) == (labels == 1)).all()
+
+
 def test_quotation():
     text = 'she wrote "what a clown" and left'
     assert quoted(text, text.index("clown"), text.index("clown") + 5)
