@@ -7,13 +7,14 @@ hits "influx". Substring matching is what Chinese and Japanese text needs,
 since those scripts do not separate words.
 
 A lexicon is configuration: its distinct lower-cased terms are read once and
-become one literal array that every task tests JVM-side.
+become one literal array, or sets if there are many, that every task tests JVM-side.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ DISEASES = "diseases"
 DEPRESSION = "depression"
 DEFAULT_TAG_TOPICS = (DISEASES, DEPRESSION)
 
+#: Up to so many terms, a text is searched for each of them. Of a larger lexicon, terms are looked up by their first letters.
+FEW_TERMS, BEGINNING = 150, 4
+#: Characters of a text that are read together.
+CHUNK = 256
+
 
 def lowered(text: Column) -> Column:
     """Lower case character by character: a final capital sigma becomes the same letter as any other."""
@@ -74,7 +80,37 @@ def _literal(terms: Sequence[str]) -> Column:
 
 def mentions_any(lowered_text: Column, terms: Sequence[str]) -> Column:
     """True when the lower-cased text contains at least one of the (lower-cased) terms."""
-    return F.coalesce(F.exists(_literal(minimal_terms(terms)), lowered_text.contains), F.lit(False))
+    fewest = minimal_terms(terms)
+    if len(fewest) > FEW_TERMS:
+        return F.coalesce(_looked_up(lowered_text, fewest), F.lit(False))
+    return F.coalesce(F.exists(_literal(fewest), lowered_text.contains), F.lit(False))
+
+
+def _looked_up(text: Column, terms: Sequence[str]) -> Column:
+    """Whether a term starts at any place of the text.
+
+    The letters at a place are looked up among the beginnings of all terms, and only where they are one, among the whole
+    terms of each length. Both are hash lookups, so the number of terms hardly matters. Long texts are read in chunks
+    that overlap, since finding a place in a text takes time in proportion to what comes before it."""
+    by_length: dict[int, list[str]] = {}
+    for term in terms:
+        by_length.setdefault(len(term), []).append(term)
+
+    def starts_at(chunk: Column, at: Column) -> Column:
+        whole = {n: F.substring(chunk, at, F.lit(n)).isin(of_length) for n, of_length in by_length.items()}
+        longer = [test for n, test in whole.items() if n > BEGINNING]
+        tests = [test for n, test in whole.items() if n <= BEGINNING]
+        if longer:
+            beginnings = sorted({term[:BEGINNING] for term in terms if len(term) > BEGINNING})
+            tests.append(F.substring(chunk, at, F.lit(BEGINNING)).isin(beginnings) & reduce(Column.__or__, longer))
+        return reduce(Column.__or__, tests)
+
+    def up_to(last: Column, step: int) -> Column:
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step))
+
+    width = F.lit(CHUNK + max(by_length) - 1)
+    chunks = F.transform(up_to(F.length(text), CHUNK), lambda start: F.substring(text, start, width))
+    return F.exists(chunks, lambda chunk: F.exists(up_to(F.least(F.length(chunk), F.lit(CHUNK)), 1), lambda at: starts_at(chunk, at)))
 
 
 def hits(lowered_text: Column, labels: dict[str, Sequence[str]]) -> Column:

@@ -414,6 +414,32 @@ def test_hourly_mentions_beside_air_quality(spark):
         assert row["avg_aqi"] == (pytest.approx(fmean(real)) if real else None)
 
 
+def test_any_pattern_finds_what_it_says(spark):
+    """Random patterns and places of few letters, so that many match; with repeated, empty and missing places."""
+    import random
+
+    from epiwatch.operators.search import search
+
+    rng = random.Random(8)
+    word = lambda most: "".join(rng.choices("abAé_%", k=rng.randint(0, most)))
+    places = [(word(8), i) for i in range(150)] + [("", 1), ("ab", 2), ("ab", 2), (None, 3)]
+    patterns = [(i, rng.choice(["", "%"]) + word(5) + rng.choice(["", "%"])) for i in range(200)]
+    expected = []
+    for pattern_id, pattern in patterns:
+        lead = pattern.startswith("%")
+        rest = pattern[lead:]
+        trail = rest.endswith("%")
+        needle = rest[: len(rest) - trail].lower()
+        for place, n in places:
+            low = (place or "").lower()
+            ends = (lead or low.startswith(needle)) and (trail or low.endswith(needle)) and (lead or trail or low == needle)
+            if place is not None and needle in low and ends:
+                expected.append((pattern_id, pattern, place, n))
+    table = spark.createDataFrame(places, "location string, pattern long")
+    got = search(table.withColumnRenamed("pattern", "n"), spark.createDataFrame(patterns, "pattern_id long, pattern string"))
+    assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 1000
+
+
 def test_searches_match_patterns(spark):
     def matches(pattern, location):
         needle, location = pattern.lower(), location.lower()
