@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import map_batches, read_table, stored, texts_of
+from epiwatch.llm.common import WordHashes, map_batches, read_table, stored, texts_of
+from epiwatch.llm.jaccard_join import band_keys, shingles
 from epiwatch.llm.language_id import held_out
 
 WORDS = re.compile(r"\w+")
@@ -154,6 +155,22 @@ def quoted(text: str, start: int, end: int) -> bool:
     return len(QUOTES.findall(before)) % 2 == 1 and QUOTES.search(after) is not None
 
 
+def one_of_alike(rows: DataFrame, rounds: int = 4) -> DataFrame:
+    """``rows`` (``doc_id, toxic, text``), less near copies of a text with a smaller id and the same label.
+
+    Texts that agree in any of ``rounds`` MinHash values of their 5-word shingles are alike. Otherwise the invented names and
+    typing errors of one text with many copies would look like terms that many toxic texts share."""
+
+    def work(ids, kinds, texts, hashes=WordHashes()):
+        hashes.trim()
+        return ids, kinds, [band_keys(shingles(text, 5, hashes), 1, rounds) for text in texts]
+
+    kept = map_batches(rows.select("doc_id", "toxic", "text"), work, {"doc_id": "long", "toxic": "int", "keys": "array<long>"})
+    for at in range(rounds):
+        kept = kept.groupBy("toxic", F.col("keys")[at]).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("toxic", "first.*")
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi")
+
+
 def term_counts(rows: DataFrame) -> DataFrame:
     """``term, toxic, clean``: how many toxic and other texts hold each word and stem. ``rows`` has ``toxic, text``."""
 
@@ -169,7 +186,7 @@ def term_counts(rows: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def telling(counts: DataFrame, toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-4) -> DataFrame:
+def telling(counts: DataFrame, toxic_texts: int, clean_texts: int, ratio: float = RATIO, chance: float = 1e-5) -> DataFrame:
     """Terms that are ``ratio`` times as frequent in toxic texts as in others.
 
     A term's own counts must have at most this ``chance`` to come about by accident, however rare it is. The chance is
@@ -228,7 +245,7 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000,
     """Learn terms and their weights from a sample of the labelled documents.
 
     The sample has at most ``toxic_rows`` toxic and four times as many other documents, in random order of ids; it is
-    chosen before any text is read. Terms are counted over its whole texts, copies once. The weights are fitted on the first
+    chosen before any text is read. Terms are counted over its whole texts, near copies once. The weights are fitted on the first
     ``fitted_rows`` toxic and four times as many other texts, of which up to ``characters`` are read, from a place that the
     id decides. Rows that are held out take no part. Without both kinds of label there are no terms, and all scores are low."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
@@ -239,10 +256,11 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000,
         chosen += [(r.doc_id, kind, at < rows * fitted_rows // toxic_rows) for at, r in enumerate(found)]
     sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int, fitted boolean"))
     labelled = stored(texts_of(docs).where("text is not null").join(sample, "doc_id"), "labelled-texts")
-    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    unlike = stored(one_of_alike(labelled), "unlike-texts")
+    totals = {r.toxic: r["count"] for r in unlike.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel([])
-    counts = {r.term: (r.toxic, r.clean) for r in telling(term_counts(labelled.dropDuplicates(["text"])), totals[1], totals[0]).collect()}
+    counts = {r.term: (r.toxic, r.clean) for r in telling(term_counts(unlike), totals[1], totals[0]).collect()}
     model = ToxicityModel(learn_lexicon(counts, totals[1], totals[0]))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
     part = F.substring("text", start.cast("int"), F.lit(characters)).alias("text")

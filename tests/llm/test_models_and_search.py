@@ -220,6 +220,18 @@ def test_rare_terms_are_learned(spark):
     assert {"zoggle", "vrumpf"} <= set(trained_toxicity(docs, known).terms)
 
 
+def test_words_of_a_copied_text_are_no_terms(spark):
+    """The insult is made up for the test. One toxic text has 40 near copies, whose own words tell nothing of toxicity."""
+    rng = random.Random(12)
+    rows = [(i, invented(rng, "abcdefghij", 20) + (" zoggle" if i % 4 == 0 else "")) for i in range(400)]
+    copied = invented(rng, "klmnopqrst", 60)
+    rows += [(i, f"{copied} zoggle {i}") for i in range(400, 440)]
+    labels = [(i, int(i % 4 == 0 or i >= 400)) for i, _ in rows]
+    docs, known = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    terms = trained_toxicity(docs, known).terms
+    assert "zoggle" in terms and not set(copied.split()) & set(terms)
+
+
 def test_misspelled_words_on_a_stem():
     """The insult is made up for the test; half of the texts have it with an ending only."""
     counts = {"zoggle": (40, 0), "zoggles": (40, 0), "zoggl*": (80, 0), "zoggle*": (80, 0), "zoggles*": (40, 0)}
