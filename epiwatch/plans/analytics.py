@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from epiwatch.functions import lexicon as L
 from epiwatch.functions.locations import normalize_location
-from epiwatch.operators import activity, episodes, filters
+from epiwatch.functions.timebuckets import bucket_start_ms
+from epiwatch.operators import activity, episodes, filters, outbreak_scan
 from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common, decoding
 from epiwatch.session import new_run_folder
@@ -56,6 +57,15 @@ def mention_trend_by_location(spark: SparkSession, folder: str, min_active: int
     return activity.trends(counts, span["first"] or 0, span["last"] or 0, min_active)
 
 
+def outbreak_scan_by_location(spark: SparkSession, folder: str, longest: int = 60, least: int = 10) -> DataFrame:
+    """Each location's most unusual stretch of symptom posts, to rank possible outbreaks. Counts per minute are stored first."""
+    posts = common.kept_posts(spark, folder, ("part", "seq", "arrival_ts", "location"))
+    minute = (bucket_start_ms(F.col("arrival_ts"), 60) / 60_000).cast("bigint").alias("minute")
+    counts_folder = new_run_folder(spark, "posts-per-minute")
+    posts.groupBy("location", minute).agg(F.count(F.lit(1)).alias("posts")).write.parquet(counts_folder)
+    return outbreak_scan.unusual_stretches(spark.read.parquet(counts_folder), longest, least)
+
+
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
     return activity.hourly_distinct_locations(common.kept_posts(spark, folder))
 

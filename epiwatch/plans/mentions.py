@@ -12,7 +12,9 @@ from epiwatch.functions.locations import is_located, normalize_location
 from epiwatch.functions.timebuckets import bucket_start, epoch_day
 from epiwatch.operators import filters, windows
 from epiwatch.operators.decode import POST_COLUMNS, one_per_message
+from epiwatch.operators.similar_places import similar_places
 from epiwatch.plans import common
+from epiwatch.session import new_run_folder
 
 
 def symptom_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +175,16 @@ def new_locations(spark: SparkSession, folder: str) -> DataFrame:
     return per_loc.join(common.seed_totals(spark, folder).select("location"), "location", "left_anti")
 
 
+def match_unknown_places(spark: SparkSession, folder: str) -> DataFrame:
+    """New locations, each with the known place that it may be a misspelling of; null for really new ones.
+
+    The new locations are stored first, as they are read twice."""
+    new_folder = new_run_folder(spark, "new-locations")
+    new_locations(spark, folder).select("location", "posts", "mentions").write.parquet(new_folder)
+    unknown = spark.read.parquet(new_folder)
+    return unknown.join(similar_places(unknown, common.seed_totals(spark, folder)), "location", "left")
+
+
 def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Prior totals rows whose location receives no symptom post."""
     kept = common.kept_posts(spark, folder, ("part", "seq", "location")).select("location").distinct()
