@@ -9,18 +9,21 @@ from epiwatch.functions.scans import previous_values, running_aggregate
 from epiwatch.functions.timebuckets import bucket_start, bucket_start_ms, epoch_ms
 
 
-def sessions(kept: DataFrame, gap_seconds: int = 30, chunk_seconds: int = 3600) -> DataFrame:
+def posts_per_instant(kept: DataFrame) -> DataFrame:
+    """Posts and their weight per ``location`` and arrival instant ``_ms``, however many posts share one."""
+    return kept.groupBy("location", epoch_ms(F.col("arrival_ts")).alias("_ms")).agg(
+        F.count(F.lit(1)).alias("_posts"), F.sum("counter").alias("_mentions")
+    )
+
+
+def sessions(instants: DataFrame, gap_seconds: int = 30, chunk_seconds: int = 3600) -> DataFrame:
     """Bursts per location: a post joins the current session when it arrives less than
     ``gap_seconds`` after the previous post, else it opens a new one.
 
-    Posts are first summed per ``(location, arrival_ts)``, which bounds each
-    location's rows by the number of distinct arrival instants however many
-    posts share them. The ordered scans then run per ``(location, chunk)``.
+    ``instants`` comes from :func:`posts_per_instant` and is read several times. The ordered scans run per
+    ``(location, chunk)``.
     """
     gap_ms = gap_seconds * 1000
-    instants = kept.groupBy("location", epoch_ms(F.col("arrival_ts")).alias("_ms")).agg(
-        F.count(F.lit(1)).alias("_posts"), F.sum("counter").alias("_mentions")
-    )
     instants = instants.withColumn("_chunk", F.col("_ms") - F.pmod("_ms", F.lit(chunk_seconds * 1000).cast("bigint")))
     prev = previous_values(instants, ["location"], ["_ms"], "_chunk", ["_ms"], "_prev")
     starts = prev.withColumn(
@@ -40,18 +43,16 @@ def sessions(kept: DataFrame, gap_seconds: int = 30, chunk_seconds: int = 3600)
     )
 
 
-def spikes(kept: DataFrame, min_posts: int = 10, factor: float = 3.0, lookback: int = 15) -> DataFrame:
+def spikes(counts: DataFrame, min_posts: int = 10, factor: float = 3.0, lookback: int = 15) -> DataFrame:
     """Minutes where a location's posts reach ``min_posts`` and ``factor`` times the mean of its
     previous ``lookback`` minutes (zeros included).
 
-    Each per-minute count is sent forward to the ``lookback`` minutes it is a
+    ``counts`` comes from :func:`posts_per_minute` and is read twice. Each per-minute count is sent forward to the ``lookback`` minutes it is a
     baseline for; the fan-out applies to per-minute counts, not to posts, and
     needs no ordered scan per location.
     """
     minute_ms = 60_000
-    counts = kept.groupBy("location", bucket_start_ms(F.col("arrival_ts"), 60).alias("_m")).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
+    counts = counts.withColumnRenamed("_c", "posts")
     forward = counts.select(
         "location",
         F.explode(F.sequence(F.col("_m") + minute_ms, F.col("_m") + lookback * minute_ms, F.lit(minute_ms).cast("bigint"))).alias("_m"),

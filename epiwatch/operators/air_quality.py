@@ -34,10 +34,10 @@ def latest_per_location(stored: DataFrame) -> DataFrame:
 
 def merge_over_seed(latest: DataFrame, seed: DataFrame) -> DataFrame:
     """Readings replace the seed row of their location; other seed rows stay unchanged."""
-    kept_seed = seed.select("location", "aqi", "severity", "updated_ms").join(
-        latest.select("location"), "location", "left_anti"
-    )
-    return latest.unionByName(kept_seed)
+    row = F.struct("aqi", "severity", "updated_ms")
+    stored = seed.select("location", row.alias("_seed"))
+    merged = latest.select("location", row.alias("_latest")).join(stored, "location", "full_outer")
+    return merged.select("location", F.coalesce("_latest", "_seed").alias("_r")).select("location", "_r.*")
 
 
 def change_log(stored: DataFrame, seed: DataFrame, chunk_seconds: int = 1) -> DataFrame:

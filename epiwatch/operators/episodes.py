@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiwatch.functions.timebuckets import bucket_start_ms
-from epiwatch.operators.activity import spikes
+from epiwatch.operators.activity import posts_per_minute, spikes
 from epiwatch.operators.windows import arrival_order
 
 MINUTE = 60_000
@@ -53,7 +53,7 @@ def outbreak_episodes(posts: DataFrame, readings: DataFrame, seed: DataFrame, ga
 
     ``posts`` has one row per symptom post with its normalised ``location`` and the ``terms`` it contains; ``readings``
     are in stored form. Posts are summed per minute before they meet the episodes."""
-    spans = episode_spans(spikes(posts), gap_minutes)
+    spans = episode_spans(spikes(posts_per_minute(posts)), gap_minutes)
     key, minute = ["location", "start"], bucket_start_ms(F.col("arrival_ts"), 60).alias("minute")
     covered = spans.select(
         *key, F.explode(F.sequence("start", F.col("end") - MINUTE, F.lit(MINUTE).cast("bigint"))).alias("minute")

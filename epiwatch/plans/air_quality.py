@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiwatch.functions import lexicon as L
 from epiwatch.functions.locations import normalize_location
 from epiwatch.functions.timebuckets import bucket_start
 from epiwatch.operators import air_quality as AQ
+from epiwatch.operators import exposure, filters
 from epiwatch.operators.decode import one_per_message
 from epiwatch.plans import common, decoding
 from epiwatch.plans.totals import DEFAULT_AS_OF, symptom_totals
@@ -90,6 +93,22 @@ def mentions_and_aqi_hourly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def symptom_risk_by_air_quality(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = AQ.ALERT_THRESHOLDS
+) -> DataFrame:
+    """Whether people report symptoms more often while the air around them is bad, each location compared with itself."""
+    terms = L.terms_by_topic(common.lexicon(spark, folder), [L.SYMPTOMS])[L.SYMPTOMS]
+    located = filters.with_lowered_text(filters.located(common.valid_posts(spark, folder)))
+    posts = one_per_message(
+        located.select("part", "seq", "arrival_ts", "location", L.mentions_any(F.col("_ltext"), terms).alias("symptom"))
+    )
+    instants = exposure.instants(filters.with_norm_location(posts), stored_readings(spark, folder))
+    counts = exposure.posts_by_level(
+        common.stored(instants, "posts-and-readings"), common.seed_air_quality(spark, folder), thresholds
+    )
+    return exposure.risk_by_level(counts)
+
+
 def aqi_mention_correlation(spark: SparkSession, folder: str, min_hours: int = 3) -> DataFrame:
     """Pearson correlation of hourly symptom posts with hourly mean aqi, per location."""
     hourly = mentions_and_aqi_hourly(spark, folder).where(F.col("avg_aqi").isNotNull())

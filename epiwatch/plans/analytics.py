@@ -16,11 +16,12 @@ from epiwatch.streaming import store
 
 
 def activity_sessions_by_location(spark: SparkSession, folder: str, gap_seconds: int = 30) -> DataFrame:
-    return activity.sessions(common.kept_posts(spark, folder), gap_seconds)
+    instants = activity.posts_per_instant(common.kept_posts(spark, folder))
+    return activity.sessions(common.stored(instants, "posts-per-instant"), gap_seconds)
 
 
 def mention_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.spikes(common.kept_posts(spark, folder))
+    return activity.spikes(common.stored(activity.posts_per_minute(common.kept_posts(spark, folder)), "posts-per-minute"))
 
 
 def outbreak_episodes(spark: SparkSession, folder: str, gap_minutes: int = 5, table: str | None = None) -> DataFrame:
@@ -37,10 +38,8 @@ def outbreak_episodes(spark: SparkSession, folder: str, gap_minutes: int = 5, ta
         "counter",
         L.term_hits(F.col("_ltext"), terms).alias("terms"),
     )
-    posts_folder = new_run_folder(spark, "symptom-posts")
-    one_per_message(tagged).write.parquet(posts_folder)
     found = episodes.outbreak_episodes(
-        spark.read.parquet(posts_folder),
+        common.stored(one_per_message(tagged), "symptom-posts"),
         decoding.air_quality_defaults(spark, folder),
         common.seed_air_quality(spark, folder),
         gap_minutes,
@@ -50,9 +49,7 @@ def outbreak_episodes(spark: SparkSession, folder: str, gap_minutes: int = 5, ta
 
 def mention_trend_by_location(spark: SparkSession, folder: str, min_active: int = 30) -> DataFrame:
     """Linear trend of symptom posts per minute. The counts are stored, as both their time span and the trends need them."""
-    counts_folder = new_run_folder(spark, "posts-per-minute")
-    activity.posts_per_minute(common.kept_posts(spark, folder)).write.parquet(counts_folder)
-    counts = spark.read.parquet(counts_folder)
+    counts = common.stored(activity.posts_per_minute(common.kept_posts(spark, folder)), "posts-per-minute")
     span = counts.agg(F.min("_m").alias("first"), F.max("_m").alias("last")).first()
     return activity.trends(counts, span["first"] or 0, span["last"] or 0, min_active)
 
@@ -61,9 +58,8 @@ def outbreak_scan_by_location(spark: SparkSession, folder: str, longest: int = 6
     """Each location's most unusual stretch of symptom posts, to rank possible outbreaks. Counts per minute are stored first."""
     posts = common.kept_posts(spark, folder, ("part", "seq", "arrival_ts", "location"))
     minute = (bucket_start_ms(F.col("arrival_ts"), 60) / 60_000).cast("bigint").alias("minute")
-    counts_folder = new_run_folder(spark, "posts-per-minute")
-    posts.groupBy("location", minute).agg(F.count(F.lit(1)).alias("posts")).write.parquet(counts_folder)
-    return outbreak_scan.unusual_stretches(spark.read.parquet(counts_folder), longest, least)
+    counts = posts.groupBy("location", minute).agg(F.count(F.lit(1)).alias("posts"))
+    return outbreak_scan.unusual_stretches(common.stored(counts, "posts-per-minute"), longest, least)
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from epiwatch.functions.locations import normalize_location
 from epiwatch.operators import filters
 from epiwatch.operators.decode import decode_posts, decode_readings, one_per_message
+from epiwatch.session import new_run_folder
 from epiwatch.sources import tables
 
 KEPT_COLUMNS = ("part", "seq", "arrival_ts", "location", "counter")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder and read back, so that steps which read them again don't decode messages anew."""
+    folder = new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.LEXICON)
 
