@@ -31,7 +31,12 @@ def word_encoder(path: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer, Tokenizer(tokenizer.model), special, {"": b""}
+    words = Tokenizer(tokenizer.model)
+    words.pre_tokenizer = tokenizer.pre_tokenizer
+    vocabulary, suffix = words.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return tokenizer, words, ends, special, {"": b""}
 
 
 def ends_in_letter(word: str) -> bool:
@@ -39,13 +44,32 @@ def ends_in_letter(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is made of letters that normalising leaves as they are."""
+    return word.isalpha() and (word.isascii() or word == word.lower() and unicodedata.is_normalized("NFC", word))
+
+
+def letter_ids(words: list[str], encoder, ends: np.ndarray) -> list[bytes]:
+    """Token ids of words that are plain letters.
+
+    They are encoded as one text, which is far quicker than word by word. The tokens that end a word (``ends``) tell where
+    to cut; where some word has none, each is encoded by itself."""
+    encoded = encoder.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+    ids = np.array(encoded[0].ids, np.uint32)
+    cuts = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+    if len(cuts) != len(words):
+        return [array("I", e.ids).tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)]
+    data = ids.tobytes()
+    return [data[start:end] for start, end in zip([0, *cuts], cuts)]
+
+
 def word_ids(texts: list[str], path: str) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, drop white space and never join tokens across it. Each distinct word is encoded
     once and remembered. Marks that end a word never share a token with its letters, so these are looked up apart.
     Special tokens are told by their case, so a text that may hold one is encoded as it is."""
-    tokenizer, model, special, memo = word_encoder(path)
+    tokenizer, encoder, ends, special, memo = word_encoder(path)
     lowered = [t.encode().lower().decode() for t in texts]
     whole = {i for i, t in enumerate(lowered) if any(token in t for token in special)}
     split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
@@ -58,11 +82,11 @@ def word_ids(texts: list[str], path: str) -> list[bytes]:
     new = used.difference(memo)
     stems = {w: stem for w in new if w[-1] in MARKS and ends_in_letter(stem := w.rstrip(MARKS))}
     plain = new.difference(stems).union(stems.values(), {w[len(stem) :] for w, stem in stems.items()}).difference(memo)
-    simple = [w for w in plain if w.isascii() and w.isalpha()]  # nothing to normalise or split in these
+    simple = [w for w in plain if is_plain(w)]
     other = list(plain.difference(simple))
-    for words, encoder in ((simple, model), (other, tokenizer)):
-        for word, encoded in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False)):
-            memo[word] = array("I", encoded.ids).tobytes()
+    memo.update(zip(simple, letter_ids(simple, encoder, ends)))
+    for word, encoded in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+        memo[word] = array("I", encoded.ids).tobytes()
     for word, stem in stems.items():
         memo[word] = memo[stem] + memo[word[len(stem) :]]
     made = [b"".join(map(memo.__getitem__, words)) for words in split]

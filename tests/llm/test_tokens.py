@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from epiwatch.llm.bpe import codec, decoded, encoded
-from epiwatch.llm.packing import best_two_fit, pack_documents, packed_documents, tightest_pair, word_ids
+from epiwatch.llm.packing import best_two_fit, is_plain, letter_ids, pack_documents, packed_documents, tightest_pair, word_encoder, word_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 BYTES, WORDS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "word_bpe_49k.json")
@@ -83,6 +83,24 @@ def test_any_words_are_encoded_like_the_library(text):
     assert array("I", word_ids([text], WORDS)[0]).tolist() == word_library().encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_are_encoded_together():
+    """One text for all of them, cut where words end; without such ends each word is encoded by itself."""
+    words = ["fever", "niñoñe", "漢字", "xqzwvkjy", "δέλτα", "a"]
+    assert all(map(is_plain, words)) and not any(map(is_plain, ["É", "e\u0301", "it's", "x1", ""]))
+    _, encoder, ends, _, _ = word_encoder(WORDS)
+    expected = [word_library().encode(word, add_special_tokens=False).ids for word in words]
+    given_texts = []
+
+    class Noting:
+        def encode_batch_fast(self, texts, **options):
+            given_texts.append(len(texts))
+            return encoder.encode_batch_fast(texts, **options)
+
+    for marks in (ends, np.zeros_like(ends)):
+        assert [array("I", ids).tolist() for ids in letter_ids(words, Noting(), marks)] == expected
+    assert given_texts == [1, 1, len(words)]
+
+
 @given(st.lists(st.integers(1, 40), max_size=80))
 def test_best_two_fit_fills_bins(lengths):
     bins, offsets = best_two_fit(np.array(lengths, np.int64), 40)
