@@ -70,12 +70,13 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the session's shared checkpoint folder and read it back.
 
-    This cuts the lineage: if an executor is lost, later stages read the files again instead of recomputing."""
+    This cuts the lineage: if an executor is lost, later stages read the files again instead of recomputing. Hexadecimal
+    text takes half the room with ``zstd``."""
     folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -151,8 +151,10 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     the rest in blocks, and settle what is like them; then come the next. So work follows the members of a group times its
     leaders, and no earlier copy in a band is missed."""
     prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint"), "fingerprints")
-    same = prints.join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("doc_id > copy_of")
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "fingerprint")
+    firsts = stored(firsts, "fingerprints", "zstd")
+    digest = F.unhex(F.md5("fingerprint")).alias("digest")  # equal fingerprints meet by a fraction of their length
+    same = prints.select("doc_id", digest).join(firsts.select(F.col("doc_id").alias("copy_of"), digest), "digest").where("doc_id > copy_of")
     hubs = firsts.select(F.col("doc_id").alias("hub"), F.col("fingerprint").alias("its"))
     met = meetings(firsts).distinct().join(firsts, "doc_id").join(hubs, "hub")
 
@@ -170,7 +172,7 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     open_hubs = waiting.select("hub").distinct()
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK)).alias("block")
     grouped = around.join(open_hubs, "hub", "left_semi").join(firsts, "doc_id").groupBy("hub", block)
-    blocks = stored(grouped.agg(*in_lists("ids", "prints")), "blocks")
+    blocks = stored(grouped.agg(*in_lists("ids", "prints")), "blocks", "zstd")
     found, leading = [near], 4
     while not waiting.isEmpty():
         place = F.row_number().over(Window.partitionBy("hub").orderBy("doc_id"))
@@ -284,5 +286,5 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents of ``folder`` and of an edited version of each, and the earlier document that each copies."""
-    made = stored(edited_fingerprints(read_table(spark, folder, "documents")), "edited-fingerprints")
+    made = stored(edited_fingerprints(read_table(spark, folder, "documents")), "edited-fingerprints", "zstd")
     return made.join(near_copies(made), "doc_id", "left")

@@ -75,6 +75,15 @@ def test_every_document_with_an_earlier_near_copy_is_found(spark):
     assert all(r.copy_of < r.doc_id and likeness(prints[r.doc_id], prints[r.copy_of]) == r.likeness for r in rows)
 
 
+def test_equal_fingerprints_meet_by_a_digest(spark):
+    """Whole fingerprints are long, so they are not shuffled again to find equal ones."""
+    docs = spark.createDataFrame([(1, "abc " * 99), (2, "abc " * 99), (3, "xyz")], "doc_id long, text string")
+    copies = near_copies(document_fingerprints(docs))
+    assert [tuple(r) for r in copies.collect()] == [(2, 1, 1.0)]
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert any("Join" in line and "[digest#" in line for line in plan.splitlines())
+
+
 def test_edited_fingerprints_and_copies(spark):
     rng = random.Random(8)
     texts = {3 * i: invented(rng, "abcdef漢😀", rng.randint(0, 300)) for i in range(80)} | {5: None, 7: "", 400: "z"}
