@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +17,14 @@ from epiwatch.llm.common import map_batches, read_table, stored, texts_of
 
 #: Column for the row number and then the shard of a piece.
 SHARD = "_shard"
-#: Words whose ids a worker remembers; beyond that it keeps those of the texts at hand.
-WORD_MEMO = 300_000
-#: A run of these after letters is split from them and encoded by itself.
-MARKS = "!%&*+,-./:;=?@#$~"
+#: Where marks follow a letter. No token spans such a place, and white space there changes no token.
+WORD_END = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str):
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
@@ -32,18 +32,13 @@ def word_encoder(path: str):
     tokenizer.no_padding()
     special = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
     words = Tokenizer(tokenizer.model)
-    words.pre_tokenizer = tokenizer.pre_tokenizer
+    words.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
     vocabulary, suffix = words.get_vocab(), tokenizer.model.end_of_word_suffix
     ends = np.zeros(max(vocabulary.values()) + 1, bool)
     ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
     return tokenizer, words, ends, special, {"": b""}
 
 
-def ends_in_letter(word: str) -> bool:
-    """Whether a word is made of letters alone, also once it is normalised: then no mark joins what follows it."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
-
-
 def is_plain(word: str) -> bool:
     """Whether a word is made of letters that normalising leaves as they are."""
     return word.isalpha() and (word.isascii() or word == word.lower() and unicodedata.is_normalized("NFC", word))
@@ -66,30 +61,24 @@ def letter_ids(words: list[str], encoder, ends: np.ndarray) -> list[bytes]:
 def word_ids(texts: list[str], path: str) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers.
 
-    For tokenizers that lower-case, drop white space and never join tokens across it. Each distinct word is encoded
-    once and remembered. Marks that end a word never share a token with its letters, so these are looked up apart.
-    Special tokens are told by their case, so a text that may hold one is encoded as it is."""
-    tokenizer, encoder, ends, special, memo = word_encoder(path)
-    lowered = [t.encode().lower().decode() for t in texts]
-    whole = {i for i, t in enumerate(lowered) if any(token in t for token in special)}
-    split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
-    used = set().union(*split)
-    if len(memo) > WORD_MEMO:
-        kept = {word: memo[word] for word in used.intersection(memo)}
-        memo.clear()
-        memo.update(kept)
-        memo[""] = b""
-    new = used.difference(memo)
-    stems = {w: stem for w in new if w[-1] in MARKS and ends_in_letter(stem := w.rstrip(MARKS))}
-    plain = new.difference(stems).union(stems.values(), {w[len(stem) :] for w, stem in stems.items()}).difference(memo)
-    simple = [w for w in plain if is_plain(w)]
-    other = list(plain.difference(simple))
-    memo.update(zip(simple, letter_ids(simple, encoder, ends)))
+    For byte-level tokenizers that lower-case, drop white space and never join tokens across it. Each distinct word of the
+    texts is encoded once. Special tokens are told by their case, so a text that may hold one is encoded as it is."""
+    tokenizer, encoder, ends, special, known = word_encoder(path)
+    lowered = pc.ascii_lower(pa.array(texts, pa.string()))
+    whole = {i for token in special for i in np.flatnonzero(pc.match_substring(lowered, token)).tolist()}
+    split = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, WORD_END, r"\1 \2"))
+    places = split.values.dictionary_encode()
+    words = places.dictionary.to_pylist()
+    ids = dict(known)
+    simple = [w for w in words if is_plain(w)]
+    ids.update(zip(simple, letter_ids(simple, encoder, ends)))
+    other = [w for w in words if w not in ids]
     for word, encoded in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-        memo[word] = array("I", encoded.ids).tobytes()
-    for word, stem in stems.items():
-        memo[word] = memo[stem] + memo[word[len(stem) :]]
-    made = [b"".join(map(memo.__getitem__, words)) for words in split]
+        ids[word] = array("I", encoded.ids).tobytes()
+    joined = pa.array(map(ids.get, words), pa.binary()).take(places.indices)
+    _, starts, data = joined.buffers()
+    cuts = np.frombuffer(starts, np.int32)[split.offsets.to_numpy()].tolist()
+    made = [data[start:end].to_pybytes() for start, end in zip(cuts, cuts[1:])]
     for i in whole:
         made[i] = array("I", tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
     return made
@@ -103,16 +92,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
     def work(ids, texts):
         out = [], [], [], [], []
-        for at in range(0, len(ids), 1000):
-            for doc_id, data in zip(ids[at:], word_ids([t or "" for t in texts[at : at + 1000]], tokenizer_path)):
-                data += end
-                for piece, start in enumerate(range(0, len(data), width)):
-                    part = data[start : start + width]
-                    for column, value in zip(out, (doc_id, piece, start // 4, len(part) // 4, part)):
-                        column.append(value)
+        for doc_id, data in zip(ids, word_ids([t or "" for t in texts], tokenizer_path)):
+            data += end
+            for piece, start in enumerate(range(0, len(data), width)):
+                part = data[start : start + width]
+                for column, value in zip(out, (doc_id, piece, start // 4, len(part) // 4, part)):
+                    column.append(value)
         return out
 
-    return map_batches(texts_of(docs), work, {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"})
+    columns = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
+    return map_batches(texts_of(docs), work, columns)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

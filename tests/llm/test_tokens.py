@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from epiwatch.llm import packing
 from epiwatch.llm.bpe import codec, decoded, encoded
 from epiwatch.llm.packing import best_two_fit, is_plain, letter_ids, pack_documents, packed_documents, tightest_pair, word_encoder, word_ids
 
@@ -101,6 +102,16 @@ def test_plain_words_are_encoded_together():
     assert given_texts == [1, 1, len(words)]
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    """Each distinct word goes to the encoder once for all texts, and marks don't make new words of it."""
+    given_words = []
+    monkeypatch.setattr(packing, "letter_ids", lambda words, *rest: given_words.extend(words) or letter_ids(words, *rest))
+    texts = ["fever, cough. fever! (niño)", "", "Fever; cough: niño? fever) niño"]
+    expected = [word_library().encode(text, add_special_tokens=False).ids for text in texts]
+    assert [array("I", ids).tolist() for ids in word_ids(texts, WORDS)] == expected
+    assert sorted(given_words) == ["cough", "fever", "niño"]
+
+
 @given(st.lists(st.integers(1, 40), max_size=80))
 def test_best_two_fit_fills_bins(lengths):
     bins, offsets = best_two_fit(np.array(lengths, np.int64), 40)
