@@ -25,21 +25,28 @@ ARROW_TYPES = {
 
 
 def map_batches(
-    df: DataFrame, work: Callable[..., Sequence], columns: dict[str, str], given: list[str] | None = None
+    df: DataFrame, work: Callable[..., Sequence], columns: dict[str, str], given: list[str] | None = None, size: int = 8_000_000
 ) -> DataFrame:
-    """Apply ``work`` to each Arrow batch of ``df``: it gets one list per column (or per column named in ``given``) and
-    returns one list or array per output column. Batches are independent, so memory is bounded by a batch and a lost
-    task is simply run again."""
+    """Apply ``work`` to the rows of ``df``, in parts of about ``size`` bytes: it gets one list per column (or per column
+    named in ``given``) and returns one list or array per output column. Parts are independent, so memory is bounded by a
+    part and a lost task is simply run again. A worker outlives its task, so it gives back what Arrow no longer needs."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, size)):
             made = work(*(batch[name].to_pylist() for name in given or batch.schema.names))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(made, schema)], schema=schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
+def parts_of(batch: pa.RecordBatch, size: int) -> list[pa.RecordBatch]:
+    """``batch`` in parts of equally many rows and about ``size`` bytes."""
+    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+    return [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)]
+
+
 def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns that the text operators read, whatever else ``docs`` carries."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

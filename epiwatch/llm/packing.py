@@ -17,6 +17,8 @@ from epiwatch.llm.common import map_batches, read_table, stored, texts_of
 
 #: Column for the row number and then the shard of a piece.
 SHARD = "_shard"
+#: Bytes of text whose words are gathered at a time. More of them repeat more words, and take more memory.
+PORTION = 5_000_000
 #: Where marks follow a letter. No token spans such a place, and white space there changes no token.
 WORD_END = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
@@ -101,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
         return out
 
     columns = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
-    return map_batches(texts_of(docs), work, columns)
+    return map_batches(texts_of(docs), work, columns, size=PORTION)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from epiwatch.llm import packing
 from epiwatch.llm.bpe import codec, decoded, encoded
+from epiwatch.llm.common import parts_of
 from epiwatch.llm.packing import best_two_fit, is_plain, letter_ids, pack_documents, packed_documents, tightest_pair, word_encoder, word_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -112,6 +114,15 @@ def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
     assert sorted(given_words) == ["cough", "fever", "niño"]
 
 
+def test_large_batches_are_worked_on_in_parts():
+    """So a worker's memory follows the size of a part, not that of a batch."""
+    batch = pa.record_batch({"text": ["x" * 1000] * 95 + [None] * 5})
+    parts = parts_of(batch, 10_000)
+    assert len(parts) == 10 and max(part.nbytes for part in parts) < 11_000
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert parts_of(batch, 10**6) == [batch] and parts_of(batch[:0], 10) == [] and len(parts_of(batch, 1)) == 100
+
+
 @given(st.lists(st.integers(1, 40), max_size=80))
 def test_best_two_fit_fills_bins(lengths):
     bins, offsets = best_two_fit(np.array(lengths, np.int64), 40)
