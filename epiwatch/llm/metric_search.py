op6: search each page of vectors with many queries at once

Symptom: Exact top-k search spent most of its CPU time on walking the metric tree anew for every query, and it made the vectors of both sides twice, the first time only to count them.
Evidence: On the large input (0.02 GB), the search stage took 31 task seconds, and four stages each ran the vector conversion in Python over all rows. The query took 2,287 and 2,289 CPU seconds a GB in two runs.
Fix: Queries go through the tree together, up to 1,024 at a time, and each page is multiplied with all queries that it can't be ruled out for. Both sides are stored before they are counted. The notes have the new figures, also those of the streaming jobs.
Effect: at 0.6 GB of input CPU 217 -> 140 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6359 -> 610 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.57 GB, longest task 404 -> 28 s, peak JVM execution memory of a task 144 -> 144 MB; with hot keys, at 0.6 GB of input CPU 169 -> 128 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,16 +5,46 @@ the triangle inequality can rule out pages of vectors unseen."""
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiwatch.llm.common import map_batches, read_table
+from epiwatch.llm.common import map_batches, read_table, stored
 
 PAGE, FAN = 256, 16
+#: Queries that go through a tree together; their scores with one page take 2 MB.
+TOGETHER = 1024
+
+
+class BestMatches:
+    """The k best ``scores`` and their ``ids`` for each query, ties to the smaller id, without the query's own row.
+
+    Places that are still free have the score -inf."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids, self.k = query_ids, k
+        self.scores = np.full((len(query_ids), k), -np.inf)
+        self.ids = np.zeros((len(query_ids), k), np.int64)
+
+    def worst(self, asked: np.ndarray) -> np.ndarray:
+        return self.scores[asked, -1]
+
+    def add(self, asked: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the ``scores`` of the queries ``asked`` (rows) with the vectors ``ids`` (columns)."""
+        scores = np.where(ids == self.query_ids[asked, None], -np.inf, scores)
+        least = self.worst(asked)
+        free = least == -np.inf
+        if len(ids) > self.k and free.any():  # of a first page, only the k best and their ties need to be sorted
+            least[free] = np.partition(scores[free], -self.k, axis=1)[:, -self.k]
+        query, match = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        every_query = np.concatenate((np.repeat(np.arange(len(asked)), self.k), query))
+        every_score = np.concatenate((self.scores[asked].ravel(), scores[query, match]))
+        every_id = np.concatenate((self.ids[asked].ravel(), ids[match]))
+        order = np.lexsort((every_id, -every_score, every_query))
+        starts = np.searchsorted(every_query[order], np.arange(len(asked)))
+        kept = order[starts[:, None] + np.arange(self.k)]
+        self.scores[asked], self.ids[asked] = every_score[kept], every_id[kept]
 
 
 class MetricTree:
@@ -24,67 +54,67 @@ class MetricTree:
         self.vectors, self.ids = vectors, ids
         lengths = np.einsum("ij,ij->i", vectors, vectors)
         self.reach = lengths.max(initial=0.0)
-        self.points = np.column_stack((vectors, np.sqrt(self.reach - lengths)))
+        #: The coordinate that brings each vector to the same length.
+        self.rest = np.sqrt(self.reach - lengths)
         #: Rounding errors of distances stay far below this.
-        self.slack = 1e-6 * (1 + np.sqrt(self.reach))
+        self.slack = 1e-5 * (1 + np.sqrt(self.reach))
         self.root = self.build(np.arange(len(ids)), None) if len(ids) else None
 
-    def distances(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
-        apart = self.points[rows] - point
-        return np.sqrt(np.einsum("ij,ij->i", apart, apart))
+    def distances(self, rows: np.ndarray, router: int | None) -> np.ndarray:
+        """From vectors of the tree to one of them, or to the origin."""
+        if router is None:
+            return np.full(len(rows), np.sqrt(self.reach))
+        products = self.vectors[rows] @ self.vectors[router] + self.rest[rows] * self.rest[router]
+        return np.sqrt(np.maximum(0.0, 2 * (self.reach - products)))
 
     def build(self, rows: np.ndarray, router: int | None) -> tuple:
         """A leaf ``(rows, distances to the router)``, or a node that also has radii and children of its routers."""
-        centre = self.points[router] if router is not None else np.zeros(self.points.shape[1])
         if len(rows) <= PAGE:
-            return rows, self.distances(rows, centre), None, None
+            return rows, self.distances(rows, router), np.zeros(len(rows)), None
         routers = rows[np.linspace(0, len(rows) - 1, FAN).astype(int)]
-        apart = np.stack([self.distances(rows, self.points[r]) for r in routers])
+        apart = np.stack([self.distances(rows, r) for r in routers])
         nearest = apart.argmin(axis=0)
         if np.bincount(nearest).max() > 0.9 * len(rows):  # copies: any even split is as good
             nearest = np.arange(len(rows)) * FAN // len(rows)
         used = np.unique(nearest)
         radii = np.array([apart[i][nearest == i].max() for i in used])
         children = [self.build(rows[nearest == i], routers[i]) for i in used]
-        return routers[used], self.distances(routers[used], centre), radii, children
-
-    def search(self, query: np.ndarray, query_id: int, k: int) -> list[tuple[int, int]]:
-        """The k best ``(score, id)``, ties to the smaller id, without the query's own row."""
-        if self.root is None:
-            return []
-        point, own = np.append(query, 0.0), float(query @ query)
-        best: list[tuple[int, int]] = []  # a heap with the worst first, as (score, -id)
-        within = np.inf
-        start = float(np.linalg.norm(point))
-        todo = [(0.0, 0, start, self.root)]
-        count = 0
-        while todo:
-            bound, _, to_router, (rows, to_parent, radii, children) = heapq.heappop(todo)
-            if bound > within:
-                break
-            least = np.abs(to_router - to_parent) - (0 if radii is None else radii)
-            near = np.flatnonzero(least <= within)
+        return routers[used], self.distances(routers[used], router), radii, children
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> BestMatches:
+        """The k best of each query. Many queries go through the tree together, each only to where it may still find a better
+        vector, so a page is multiplied with all queries that reach it at once."""
+        best = BestMatches(query_ids, k)
+        lengths = np.einsum("ij,ij->i", queries, queries)
+
+        def apart(asked: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            """The distances that belong to inner products."""
+            return np.sqrt(np.maximum(0.0, (lengths[asked] + self.reach - 2 * scores.T).T))
+
+        def visit(node: tuple, asked: np.ndarray, to_router: np.ndarray) -> None:
+            rows, to_parent, radii, children = node
+            within = apart(asked, best.worst(asked)) + self.slack
+            near = np.flatnonzero((np.abs(to_router[:, None] - to_parent) - radii <= within[:, None]).any(axis=0))
             if not len(near):
-                continue
-            if children is not None:
-                for i, distance in zip(near, self.distances(rows[near], point)):
-                    lower = max(0.0, distance - radii[i] - self.slack)
-                    if lower <= within:
-                        count += 1
-                        heapq.heappush(todo, (lower, count, distance, children[i]))
-                continue
-            scores = self.vectors[rows[near]] @ query
-            ids = self.ids[rows[near]]
-            order = np.lexsort((ids, -scores))[: k + 1]
-            for score, vec_id in zip(scores[order].astype(np.int64).tolist(), ids[order].tolist()):
-                if vec_id != query_id:
-                    if len(best) < k:
-                        heapq.heappush(best, (score, -vec_id))
-                    elif (score, -vec_id) > best[0]:
-                        heapq.heapreplace(best, (score, -vec_id))
-            if len(best) == k:
-                within = np.sqrt(max(0.0, own + self.reach - 2 * best[0][0])) + self.slack
-        return [(score, -vec_id) for score, vec_id in best]
+                return
+            scores = queries[asked] @ self.vectors[rows[near]].T
+            if children is None:
+                best.add(asked, scores, self.ids[rows[near]])
+                return
+            distances = apart(asked, scores)
+            closest = distances.argmin(axis=1)
+            # First each query sees the page around its closest router; what it finds there can rule others out.
+            for first in (True, False):
+                for i, place in enumerate(near):
+                    least = distances[:, i] - radii[place] - self.slack
+                    going = ((closest == i) == first) & (least <= apart(asked, best.worst(asked)) + self.slack)
+                    if going.any():
+                        visit(children[place], asked[going], distances[going, i])
+
+        for start in range(0, len(queries) if self.root else 0, TOGETHER):
+            asked = np.arange(start, min(start + TOGETHER, len(queries)))
+            visit(self.root, asked, np.sqrt(lengths[asked]))
+        return best
 
 
 def whole_vectors(table: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -106,7 +136,9 @@ def top_matches(
     """``query_id, rank, vec_id, score`` for the k largest inner products of each query with other rows.
 
     Both sides have ``vec_id, vector`` of integral components; shorter vectors count as padded with zeros. Candidates
-    are dealt into shards and queries into blocks of bounded size, each pair of which is one task's tree search."""
+    are dealt into shards and queries into blocks of bounded size, each pair of which is one task's tree search. Both sides
+    are stored first, as counting them would otherwise make them twice."""
+    queries, candidates = stored(queries, "search-queries"), stored(candidates, "search-candidates")
     shards = max(1, -(-candidates.count() // shard_rows))
     blocks = max(1, -(-queries.count() // query_rows))
 
@@ -122,13 +154,12 @@ def top_matches(
 
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         width = max((len(v) for t in (asked, there) for v in t["vector"]), default=0)
-        tree = MetricTree(matrix(there, width), there["vec_id"].to_numpy())
-        rows = [
-            (query_id, vec_id, score)
-            for query_id, query in zip(asked["vec_id"].tolist(), matrix(asked, width))
-            for score, vec_id in tree.search(query, query_id, k)
-        ]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+        tree = MetricTree(matrix(there, width), there["vec_id"].to_numpy(np.int64))
+        query_ids = asked["vec_id"].to_numpy(np.int64)
+        best = tree.search(matrix(asked, width), query_ids, k)
+        taken = best.scores > -np.inf
+        found = {"query_id": np.repeat(query_ids, taken.sum(axis=1)), "vec_id": best.ids[taken], "score": best.scores[taken]}
+        return pd.DataFrame(found).astype("int64")
 
     found = (
         dealt(queries, "block", blocks, "shard", shards)

@@ -151,6 +151,42 @@ def test_exact_search(spark, monkeypatch):
     assert top_matches(whole.where("false"), whole.where("false"), 5).count() == 0
 
 
+def test_a_tree_search_takes_each_page_with_many_queries_and_leaves_far_ones_out(monkeypatch):
+    """Two far clusters, copies with tied scores, repeated ids, fewer vectors than asked for."""
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.normal(size=(4000, 8)) * 40)
+    vectors[:2000, 0] += 5000
+    vectors[2000:, 1] += 5000
+    vectors[100:500] = vectors[7]
+    ids = np.r_[np.arange(3990), np.arange(10)]
+    asked = np.arange(0, 4000, 10)
+    added, add = [], metric_search.BestMatches.add
+    monkeypatch.setattr(metric_search.BestMatches, "add", lambda self, *given: added.append(given[1].size) or add(self, *given))
+    best = metric_search.MetricTree(vectors, ids).search(vectors[asked], ids[asked], 5)
+    for row, query in enumerate(asked):
+        others = np.flatnonzero(ids != ids[query])
+        expected = sorted(zip(-(vectors[others] @ vectors[query]), ids[others]))[:5]
+        assert list(zip(-best.scores[row], best.ids[row])) == expected
+    assert len(added) < len(asked) and sum(added) < 0.6 * len(asked) * len(vectors)
+    few = metric_search.MetricTree(vectors[:3], ids[:3]).search(vectors[:1], ids[:1], 5)
+    assert np.isfinite(few.scores).sum() == 2
+
+
+def test_vectors_are_made_once_for_a_search(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def work(rows):
+        for batch in rows:
+            made.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, vector array<double>")
+    vectors = table.mapInArrow(work, table.schema)
+    found = top_matches(vectors.where("vec_id < 3"), vectors, 1).collect()
+    assert {(r.query_id, r.vec_id, r.score) for r in found} == {(0, 1, 1), (1, 29, 30), (2, 29, 59)}
+    assert made.value == 60
+
+
 def test_gradients_match_differences():
     tagger, rows, target = ByteTagger(["a", "b"]), np.array([[97, 98, 99, 0], [120, 0, 0, 0]], np.uint8), np.array([0, 1])
     tagger.weights = {k: v.astype(np.float64) for k, v in tagger.weights.items()}
